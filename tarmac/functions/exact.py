@@ -2,9 +2,11 @@
 
 Spark divides decimals to a limited result scale (at least 6 digits) and then
 `round` rounds again, so rounding `a / b` can be off by one unit when the
-quotient sits just below a half. Here the candidate from Spark's quotient is
-checked against the exact bounds with multiplication only (exact in decimal
-arithmetic) and moved by one unit when it is outside them.
+quotient sits just below a half. Here numerator and denominator are
+integer-valued, the candidate from Spark's quotient is checked against the
+exact half-unit bounds with integer multiplication only, and moved by one unit
+when it is outside them. Every comparison is between `decimal(38,0)` values,
+so no operand is implicitly rescaled.
 """
 
 from __future__ import annotations
@@ -14,33 +16,38 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+INT = "decimal(38,0)"
 
-def _dec(value: Decimal, places: int) -> Column:
-    return F.lit(value).cast(f"decimal({places + 2},{places})")
+
+def as_int(c: Column) -> Column:
+    """An integer-valued decimal as `decimal(38,0)` (exact for values that are whole)."""
+    return c.cast(INT)
 
 
 def round_quotient(num: Column, den: Column, precision: int, places: int) -> Column:
     """round(num / den, places) as decimal(precision, places), half away from zero.
 
-    Rounds from the exact quotient. NULL when `den` is NULL or not positive, or
-    when the result does not fit the type.
+    `num` and `den` must be whole numbers (any numeric type). NULL when `den` is
+    NULL or not positive, or when the result does not fit the type.
     """
-    unit = Decimal(1).scaleb(-places)
-    half = Decimal(5).scaleb(-(places + 1))
-    q = F.when(den > 0, num / den)
-    # A tight type for the candidate keeps the products below exact (no scale
-    # is dropped to fit 38 digits).
-    cand = F.round(q, places).try_cast(f"decimal({precision + 1},{places})")
-    lo = (cand - _dec(half, places + 1)) * den
-    hi = (cand + _dec(half, places + 1)) * den
-    unit_lit = _dec(unit, places)
-    # For num >= 0 the exact result r satisfies (r - h)·den <= num < (r + h)·den;
-    # for num < 0, ties go away from zero: (r - h)·den < num <= (r + h)·den.
-    fixed = (
-        F.when((num >= 0) & (num < lo), cand - unit_lit)
-        .when((num >= 0) & (num >= hi), cand + unit_lit)
-        .when((num < 0) & (num <= lo), cand - unit_lit)
-        .when((num < 0) & (num > hi), cand + unit_lit)
+    n = as_int(num)
+    d = as_int(den)
+    scale = F.lit(10**places).cast(INT)
+    n_scaled = n * scale
+    two = F.lit(2).cast(INT)
+    one = F.lit(1).cast(INT)
+    cand = as_int(F.round(n_scaled / d, 0))
+    lo = (two * cand - one) * d
+    hi = (two * cand + one) * d
+    twice = two * n_scaled
+    # For n >= 0 the exact result u satisfies (2u - 1)·d <= 2n < (2u + 1)·d;
+    # for n < 0, ties go away from zero: (2u - 1)·d < 2n <= (2u + 1)·d.
+    units = (
+        F.when((n >= 0) & (twice < lo), cand - one)
+        .when((n >= 0) & (twice >= hi), cand + one)
+        .when((n < 0) & (twice <= lo), cand - one)
+        .when((n < 0) & (twice > hi), cand + one)
         .otherwise(cand)
     )
-    return F.when(den > 0, fixed.try_cast(f"decimal({precision},{places})"))
+    unit = F.lit(Decimal(1).scaleb(-places)).cast(f"decimal({places + 1},{places})")
+    return F.when(d > 0, (units * unit).try_cast(f"decimal({precision},{places})"))

@@ -44,7 +44,8 @@ MART_ROUTES = [
 
 
 def _mean(sum_col: str, count_col: str = "bookings"):
-    return round_quotient(F.col(sum_col), F.col(count_col), 12, 2)
+    """sum / count of cent values, rounded to cents from the exact quotient."""
+    return round_quotient(F.col(sum_col) * F.lit(100), F.col(count_col) * F.lit(100), 12, 2)
 
 
 def kpi_fare_by_airline(fact: DataFrame) -> DataFrame:
@@ -85,15 +86,15 @@ def kpi_seasonal_variation(fact: DataFrame) -> DataFrame:
         F.count_if(~F.col("is_peak_season")).alias("_base_n"),
     )
     everything = Window.partitionBy()
-    wide = "decimal(38,2)"
+    cents = "decimal(38,0)"
     with_base = g.select(
         "*",
-        F.sum("_base_sum").over(everything).cast(wide).alias("_S"),
-        F.sum("_base_n").over(everything).cast("decimal(38,0)").alias("_N"),
+        (F.sum("_base_sum").over(everything) * F.lit(100)).cast(cents).alias("_S"),
+        F.sum("_base_n").over(everything).cast(cents).alias("_N"),
     )
-    s = F.col("_sum_total").cast(wide)
-    n = F.col("bookings").cast("decimal(38,0)")
-    num = (s * F.col("_N") - F.col("_S") * n) * F.lit(100)
+    s = (F.col("_sum_total") * F.lit(100)).cast(cents)
+    n = F.col("bookings").cast(cents)
+    num = (s * F.col("_N") - F.col("_S") * n) * F.lit(100).cast(cents)
     den = n * F.col("_S")
     premium = F.when((F.col("_N") > 0) & (F.col("_S") > 0), round_quotient(num, den, 8, 3)).otherwise(
         F.lit(0).cast("decimal(8,3)")
@@ -113,9 +114,9 @@ def _bookings_base(fact: DataFrame, routes):
         routes.alias("_routes"),
         F.sum("total_fare_reported_bdt").alias("_fare_sum"),
     )
-    total = F.sum("bookings").over(Window.partitionBy()).cast("decimal(38,0)")
+    total = F.sum("bookings").over(Window.partitionBy())
     share = F.coalesce(
-        round_quotient(F.col("bookings").cast("decimal(38,0)") * F.lit(100), total, 8, 3),
+        round_quotient(F.col("bookings") * F.lit(100), total, 8, 3),
         F.lit(0).cast("decimal(8,3)"),
     )
     return g, share

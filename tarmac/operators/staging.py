@@ -114,7 +114,9 @@ def fare_discrepancy(tolerance: Decimal | str | float = settings.FARE_TOLERANCE)
     b, x, t = _fare("base_fare_bdt"), _fare("tax_surcharge_bdt"), _fare("total_fare_bdt")
     s = b + x
     tol = F.lit(str(Decimal(str(tolerance)))).cast("decimal(38,10)")
-    pct = F.when(s > 0, round_quotient((t - s) * F.lit(100), s, 7, 3)).otherwise(
+    # Fares have 10 decimals, so scaling by 10^10 makes both sides whole numbers.
+    ten10 = F.lit(10**10)
+    pct = F.when(s > 0, round_quotient((t - s) * ten10 * F.lit(100), s * ten10, 7, 3)).otherwise(
         F.lit(0).cast("decimal(7,3)")
     )
     return {"has_fare_discrepancy": F.abs(t - s) > tol, "fare_variance_pct": pct}
