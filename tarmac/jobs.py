@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac import settings
 from tarmac.operators import gates, marts, rules, staging
+from tarmac.sources import extracts
 from tarmac.sources.tables import FareTables
 
 
@@ -215,3 +216,32 @@ def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         marts.kpi_bookings_by_airline(fact),
         marts.kpi_popular_routes(fact),
     )
+
+
+# ------------------------------------------------------------------ extracts
+
+
+def header_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Header check of every CSV extract: passed, failure and the names at fault."""
+    return extracts.header_contract(_tables(spark, folder).extracts)
+
+
+def csv_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the extracts whose header passes, as 17 verbatim text columns."""
+    return extracts.csv_landing(_tables(spark, folder).extracts)
+
+
+def row_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Gapless record numbers of every extract, tied to their source lines."""
+    return extracts.row_lineage(_tables(spark, folder).extracts)
+
+
+def land_fare_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing rows of the extracts with a valid header, stamped with the landing time."""
+    return extracts.land_fare_extracts(_tables(spark, folder).extracts)
+
+
+def quarantine_new_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The twelve rules over the records landed from the CSV extracts."""
+    t = _tables(spark, folder)
+    return rules.quarantine(extracts.csv_landing(t.extracts), t.airports, t.allowed_values)

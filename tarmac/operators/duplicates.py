@@ -6,7 +6,7 @@ The first copy in `raw_row_num` order is kept; the n-th (n >= 2) is flagged.
 
 Plan, in three steps:
 
-1. Count copies per (batch, 17 values) with a hash aggregate. The partial
+1. Count copies per (batch, copy key) with a hash aggregate. The partial
    aggregate runs before the shuffle, so even a group holding a third of all
    rows leaves each map task as a single row.
 2. Keep the records of groups with two or more copies (a semi join against
@@ -18,9 +18,7 @@ Plan, in three steps:
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac import settings
@@ -30,20 +28,27 @@ from tarmac.schemas import RECORD_COLUMNS
 _GROUP = "_copy_group"
 
 
+def copy_key() -> Column:
+    """One non-null, exact key per set of identical records.
+
+    The 17 raw values as a JSON array: NULL stays apart from '', nothing is
+    hashed, so two records share a key exactly when all 17 values are equal.
+    """
+    return F.to_json(F.array(*[F.col(c) for c in RECORD_COLUMNS]))
+
+
 def duplicate_occurrences(landing: DataFrame, bucket_rows: int = settings.NUMBERING_BUCKET_ROWS) -> DataFrame:
     """(batch_id, raw_row_num, occurrence) for every record that repeats an earlier one.
 
     `occurrence` is 2 for the second copy, 3 for the third, and so on.
     """
-    keys = ["batch_id", *RECORD_COLUMNS]
-    rows = landing.select("raw_row_num", *keys)
-    groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1)
-    null_safe = reduce(lambda a, b: a & b, [rows[c].eqNullSafe(groups[c]) for c in keys])
-    candidates = rows.join(groups, null_safe, "left_semi")
-    # One non-null key per group of copies: the values as a JSON array keeps NULL
-    # apart from '' and is exact (no hashing), so grouping stays collision-free.
-    keyed = candidates.select(
-        "batch_id", "raw_row_num", F.to_json(F.array(*[F.col(c) for c in RECORD_COLUMNS])).alias(_GROUP)
+    keyed = landing.select("batch_id", "raw_row_num", copy_key().alias(_GROUP))
+    groups = (
+        keyed.groupBy("batch_id", _GROUP)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .select("batch_id", _GROUP)
     )
-    numbered = number_within(keyed, ["batch_id", _GROUP], "raw_row_num", "occurrence", bucket_rows)
+    candidates = keyed.join(groups, ["batch_id", _GROUP], "left_semi")
+    numbered = number_within(candidates, ["batch_id", _GROUP], "raw_row_num", "occurrence", bucket_rows)
     return numbered.where(F.col("occurrence") > 1).select("batch_id", "raw_row_num", "occurrence")
