@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tarmac import settings
 from tarmac.operators import gates, marts, rules, staging
-from tarmac.sources import extracts
+from tarmac.plans import runs
+from tarmac.sources import extracts, seeds
 from tarmac.sources.tables import FareTables
 
 
@@ -245,3 +246,45 @@ def quarantine_new_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve rules over the records landed from the CSV extracts."""
     t = _tables(spark, folder)
     return rules.quarantine(extracts.csv_landing(t.extracts), t.airports, t.allowed_values)
+
+
+# ------------------------------------------------------------------ runs
+
+
+def validate_run_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run request's resolved tolerance and threshold, and what stops it, if anything."""
+    t = _tables(spark, folder)
+    return runs.validate_run_requests(t.runs, t.landing, t.extracts).select(
+        "run_id", "batch_id", "fare_tolerance", "reject_rate_threshold", "problem"
+    )
+
+
+def run_fare_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every run request, each judged as if it were the only run."""
+    t = _tables(spark, folder)
+    return runs.run_fare_batch(t.runs, t.landing, t.extracts, t.airports, t.allowed_values)
+
+
+def replay_fare_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after applying every run request in order."""
+    t = _tables(spark, folder)
+    return runs.replay_fare_runs(t.runs, t.landing, t.extracts, t.airports, t.allowed_values)
+
+
+def pending_reruns(spark: SparkSession, folder: str) -> DataFrame:
+    """Batches whose latest run request did not load."""
+    t = _tables(spark, folder)
+    return runs.pending_reruns(t.runs, t.landing, t.extracts, t.airports, t.allowed_values)
+
+
+# ------------------------------------------------------------------ seeds
+
+
+def seed_airports(spark: SparkSession, folder: str) -> DataFrame:
+    """The validated airport lookup (raises on an empty or key-repeating seed; validates eagerly)."""
+    return seeds.seed_airports(_tables(spark, folder).airports)
+
+
+def seed_allowed_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The validated category domains (raises on an empty or key-repeating seed; validates eagerly)."""
+    return seeds.seed_allowed_values(_tables(spark, folder).allowed_values)

@@ -109,11 +109,17 @@ def fare_reconciliation() -> dict[str, Column]:
     }
 
 
-def fare_discrepancy(tolerance: Decimal | str | float = settings.FARE_TOLERANCE) -> dict[str, Column]:
-    """Discrepancy flag and percent gap, on the unrounded (10-place) fares."""
+def fare_discrepancy(tolerance: Decimal | str | float | Column = settings.FARE_TOLERANCE) -> dict[str, Column]:
+    """Discrepancy flag and percent gap, on the unrounded (10-place) fares.
+
+    `tolerance` may be a value or a column (a per-run tolerance).
+    """
     b, x, t = _fare("base_fare_bdt"), _fare("tax_surcharge_bdt"), _fare("total_fare_bdt")
     s = b + x
-    tol = F.lit(str(Decimal(str(tolerance)))).cast("decimal(38,10)")
+    if isinstance(tolerance, Column):
+        tol = tolerance.cast("decimal(38,10)")
+    else:
+        tol = F.lit(str(Decimal(str(tolerance)))).cast("decimal(38,10)")
     # Fares have 10 decimals, so scaling by 10^10 makes both sides whole numbers.
     ten10 = F.lit(10**10)
     pct = F.when(s > 0, round_quotient((t - s) * ten10 * F.lit(100), s * ten10, 7, 3)).otherwise(
@@ -142,10 +148,11 @@ def with_stopover_count(records: DataFrame, allowed_values: DataFrame) -> DataFr
 def stage(
     clean: DataFrame,
     allowed_values: DataFrame,
-    tolerance: Decimal | str | float = settings.FARE_TOLERANCE,
+    tolerance: Decimal | str | float | Column = settings.FARE_TOLERANCE,
     regular_label: str = settings.REGULAR_SEASON_LABEL,
+    keep: list[str] | tuple[str, ...] = (),
 ) -> DataFrame:
-    """The 25 staging columns, in contract order, from clean raw records."""
+    """The 25 staging columns, in contract order, from clean raw records (plus `keep` columns)."""
     exprs = {
         "batch_id": F.col("batch_id"),
         "raw_row_num": F.col("raw_row_num"),
@@ -158,7 +165,7 @@ def stage(
         **peak_season(regular_label),
     }
     typed = with_stopover_count(clean, allowed_values)
-    return typed.select(*[exprs[c].alias(c) for c in STAGING_COLUMNS])
+    return typed.select(*[exprs[c].alias(c) for c in STAGING_COLUMNS], *keep)
 
 
 def build_staging(
