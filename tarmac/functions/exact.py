@@ -2,11 +2,13 @@
 
 Spark divides decimals to a limited result scale (at least 6 digits) and then
 `round` rounds again, so rounding `a / b` can be off by one unit when the
-quotient sits just below a half. Here numerator and denominator are
-integer-valued, the candidate from Spark's quotient is checked against the
-exact half-unit bounds with integer multiplication only, and moved by one unit
-when it is outside them. Every comparison is between `decimal(38,0)` values,
-so no operand is implicitly rescaled.
+quotient sits just below a half. Here numerator and denominator are whole
+numbers and the rounded quotient is an integer division,
+
+    units = floor((2·|n|·10^p + d) / (2·d)),   result = sign(n) · units · 10^-p,
+
+whose floor is made exact by one integer correction. Every operand is a
+`decimal(38,0)`, so no comparison rescales implicitly.
 """
 
 from __future__ import annotations
@@ -20,10 +22,21 @@ INT = "decimal(38,0)"
 
 
 def as_int(c: Column) -> Column:
-    """An integer-valued decimal as `decimal(38,0)` (exact for values that are whole)."""
+    """An integer-valued number as `decimal(38,0)` (exact for values that are whole)."""
     return c.cast(INT)
 
 
+def exact_floor_div(a: Column, b: Column) -> Column:
+    """floor(a / b) for whole a >= 0 and b > 0, exactly.
+
+    Spark's decimal quotient is rounded at its result scale, so its floor can
+    be one too high when a / b sits just below a whole number; one
+    multiplication detects and corrects that.
+    """
+    c = as_int(F.floor(a / b))
+    return F.when(c * b > a, c - F.lit(1).cast(INT)).otherwise(c)
+
+
 def round_quotient(num: Column, den: Column, precision: int, places: int) -> Column:
     """round(num / den, places) as decimal(precision, places), half away from zero.
 
@@ -32,22 +45,9 @@ def round_quotient(num: Column, den: Column, precision: int, places: int) -> Col
     """
     n = as_int(num)
     d = as_int(den)
-    scale = F.lit(10**places).cast(INT)
-    n_scaled = n * scale
     two = F.lit(2).cast(INT)
-    one = F.lit(1).cast(INT)
-    cand = as_int(F.round(n_scaled / d, 0))
-    lo = (two * cand - one) * d
-    hi = (two * cand + one) * d
-    twice = two * n_scaled
-    # For n >= 0 the exact result u satisfies (2u - 1)·d <= 2n < (2u + 1)·d;
-    # for n < 0, ties go away from zero: (2u - 1)·d < 2n <= (2u + 1)·d.
-    units = (
-        F.when((n >= 0) & (twice < lo), cand - one)
-        .when((n >= 0) & (twice >= hi), cand + one)
-        .when((n < 0) & (twice <= lo), cand - one)
-        .when((n < 0) & (twice > hi), cand + one)
-        .otherwise(cand)
-    )
+    a = two * F.abs(n) * F.lit(10**places).cast(INT) + d
+    units = exact_floor_div(a, two * d)
     unit = F.lit(Decimal(1).scaleb(-places)).cast(f"decimal({places + 1},{places})")
-    return F.when(d > 0, (units * unit).try_cast(f"decimal({precision},{places})"))
+    signed = F.when(n < 0, -units).otherwise(units)
+    return F.when(d > 0, (signed * unit).try_cast(f"decimal({precision},{places})"))

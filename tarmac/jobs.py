@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tarmac import settings
 from tarmac.operators import gates, marts, rules, staging
-from tarmac.plans import runs
+from tarmac.plans import pipeline, runs
+from tarmac.sinks import fact as fact_sink
+from tarmac.sinks import publish as pub
 from tarmac.sources import extracts, seeds
 from tarmac.sources.tables import FareTables
 
@@ -100,7 +102,7 @@ def exclude_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def _clean_select(spark: SparkSession, folder: str, exprs: dict) -> DataFrame:
     t = _tables(spark, folder)
-    clean = staging.clean_records(t.landing, t.airports, t.allowed_values)
+    clean = staging.with_parsed_fares(staging.clean_records(t.landing, t.airports, t.allowed_values))
     return clean.select("batch_id", "raw_row_num", *[e.alias(n) for n, e in exprs.items()])
 
 
@@ -288,3 +290,88 @@ def seed_airports(spark: SparkSession, folder: str) -> DataFrame:
 def seed_allowed_values(spark: SparkSession, folder: str) -> DataFrame:
     """The validated category domains (raises on an empty or key-repeating seed; validates eagerly)."""
     return seeds.seed_allowed_values(_tables(spark, folder).allowed_values)
+
+
+# ------------------------------------------------------------------ publishing
+
+
+def fact_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the staging rows into a fact table under the workspace and return the loaded fact.
+
+    Runs the load (a write) when called; the returned DataFrame reads the
+    published version.
+    """
+    t = _tables(spark, folder)
+    root = pub.new_run_dir(spark, "fact_load")
+    fact_sink.load_fact(spark, root, staging.build_staging(t.landing, t.airports, t.allowed_values))
+    return fact_sink.read_fact(spark, root)
+
+
+def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The replayed fact's columns checked against the 25-column fact contract."""
+    t = _tables(spark, folder)
+    fact = runs.replay_fare_runs(t.runs, t.landing, t.extracts, t.airports, t.allowed_values).drop("run_id")
+    return fact_sink.schema_drift(spark, fact.columns)
+
+
+def full_refresh_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the staging table twice (a rerun) and return the published contents.
+
+    The rerun replaces the first version instead of adding to it, so the
+    result holds each staged record once. Runs the writes when called.
+    """
+    t = _tables(spark, folder)
+    root = pub.new_run_dir(spark, "full_refresh_publish")
+    staged = staging.build_staging(t.landing, t.airports, t.allowed_values)
+    for _ in range(2):
+        pub.publish(spark, root, {"stg_flights": staged}, group="staging", audit_column="loaded_at")
+    return pub.read_published(spark, root, "staging", "stg_flights").drop("loaded_at")
+
+
+def build_kpi_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, reconcile and publish the four marts over the replayed fact; returns the checks.
+
+    Runs the writes when called; raises if a reconciliation check fails.
+    """
+    t = _tables(spark, folder)
+    root = pub.new_run_dir(spark, "build_kpi_marts")
+    replayed = runs.replay_fare_runs(t.runs, t.landing, t.extracts, t.airports, t.allowed_values)
+    pub.publish(spark, root, {"fct_flights": replayed}, group="fact", audit_column="loaded_at")
+    fact = pub.read_published(spark, root, "fact", "fct_flights").drop("loaded_at", "run_id")
+    return pipeline.publish_marts(spark, root, fact, fact.count())
+
+
+ANALYST_QUERY = """
+SELECT f.airline,
+       f.bookings,
+       b.share_pct,
+       f.avg_total_fare_bdt,
+       f.discrepancy_row_count,
+       round(100 * f.discrepancy_row_count / f.bookings, 2) AS discrepancy_pct,
+       b.routes_served
+FROM kpi_fare_by_airline f
+JOIN kpi_bookings_by_airline b USING (airline)
+ORDER BY f.bookings DESC, f.airline
+"""
+
+
+def adhoc_sql_over_marts(spark: SparkSession, folder: str, query: str = ANALYST_QUERY) -> DataFrame:
+    """Publish the fact and marts, register them as views and run an analyst's SQL over them.
+
+    The views are `fct_flights`, `rejects_flight_prices` and the four marts;
+    the default query ranks airlines by bookings with their discrepancy share.
+    """
+    t = _tables(spark, folder)
+    root = pub.new_run_dir(spark, "adhoc")
+    fact = staging.build_staging(t.landing, t.airports, t.allowed_values)
+    pub.publish(
+        spark,
+        root,
+        {"fct_flights": fact, "rejects_flight_prices": rules.quarantine(t.landing, t.airports, t.allowed_values)},
+        group="fact",
+    )
+    written = pub.read_published(spark, root, "fact", "fct_flights")
+    pipeline.publish_marts(spark, root, written, written.count())
+    pub.register_views(spark, root, "fact")
+    pub.register_views(spark, root, pipeline.MART_GROUP)
+    return spark.sql(query)

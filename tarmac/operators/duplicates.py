@@ -9,10 +9,11 @@ Plan, in three steps:
 1. Count copies per (batch, copy key) with a hash aggregate. The partial
    aggregate runs before the shuffle, so even a group holding a third of all
    rows leaves each map task as a single row.
-2. Keep the records of groups with two or more copies (a semi join against
-   the small set of such groups; adaptive execution broadcasts it when its
-   measured size allows, and splits a skewed partition otherwise).
-3. Number those candidates within their group in row order with the bucketed
+2. Join the records back to the groups with two or more copies, which also
+   gives each its group's first row number (adaptive execution broadcasts the
+   groups when their measured size allows, and splits a skewed partition
+   otherwise).
+3. Number the later copies within their group in row order with the bucketed
    numbering of `tarmac.operators.numbering`, so no task holds a whole group.
 """
 
@@ -40,15 +41,21 @@ def copy_key() -> Column:
 def duplicate_occurrences(landing: DataFrame, bucket_rows: int = settings.NUMBERING_BUCKET_ROWS) -> DataFrame:
     """(batch_id, raw_row_num, occurrence) for every record that repeats an earlier one.
 
-    `occurrence` is 2 for the second copy, 3 for the third, and so on.
+    `occurrence` is 2 for the second copy, 3 for the third, and so on. Within a
+    batch a group of copies is identified by its first row number, so after
+    the grouping only narrow (batch, first row, row) tuples move.
     """
     keyed = landing.select("batch_id", "raw_row_num", copy_key().alias(_GROUP))
     groups = (
         keyed.groupBy("batch_id", _GROUP)
-        .agg(F.count(F.lit(1)).alias("_copies"))
+        .agg(F.count(F.lit(1)).alias("_copies"), F.min("raw_row_num").alias("_first_row"))
         .where(F.col("_copies") > 1)
-        .select("batch_id", _GROUP)
+        .select("batch_id", _GROUP, "_first_row")
     )
-    candidates = keyed.join(groups, ["batch_id", _GROUP], "left_semi")
-    numbered = number_within(candidates, ["batch_id", _GROUP], "raw_row_num", "occurrence", bucket_rows)
-    return numbered.where(F.col("occurrence") > 1).select("batch_id", "raw_row_num", "occurrence")
+    later = (
+        keyed.join(groups, ["batch_id", _GROUP])
+        .where(F.col("raw_row_num") != F.col("_first_row"))
+        .select("batch_id", "_first_row", "raw_row_num")
+    )
+    numbered = number_within(later, ["batch_id", "_first_row"], "raw_row_num", "_later", bucket_rows)
+    return numbered.select("batch_id", "raw_row_num", (F.col("_later") + F.lit(1)).alias("occurrence"))

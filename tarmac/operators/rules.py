@@ -42,6 +42,7 @@ STOPOVERS_OK = "_stopovers_ok"
 SEASON_OK = "_season_ok"
 SOURCE_KNOWN = "_source_known"
 DESTINATION_KNOWN = "_destination_known"
+LOOKUP_FLAGS = (CLASS_OK, STOPOVERS_OK, SEASON_OK, SOURCE_KNOWN, DESTINATION_KNOWN)
 
 CATEGORY_FIELDS = [
     # (domain field name, landing column, detail label, payload key, flag)
@@ -51,6 +52,49 @@ CATEGORY_FIELDS = [
 ]
 
 FARE_COLUMNS = [("base", "base_fare_bdt"), ("tax", "tax_surcharge_bdt"), ("total", "total_fare_bdt")]
+NUMERIC_COLUMNS = ["base_fare_bdt", "tax_surcharge_bdt", "total_fare_bdt", "duration_hrs", "days_before_departure"]
+TIME_COLUMNS = ["departure_datetime", "arrival_datetime"]
+
+
+# Each raw value is parsed once, into helper columns, by `prepare`; the rules
+# then only read those columns. This keeps expression trees small for the
+# optimizer and lets every parse run once per record.
+def blank(c: str) -> Column:
+    return F.col(f"_blank_{c}")
+
+
+def numeric(c: str) -> Column:
+    return F.col(f"_num_{c}")
+
+
+def value(c: str) -> Column:
+    return F.col(f"_val_{c}")
+
+
+def moment(c: str) -> Column:
+    return F.col(f"_ts_{c}")
+
+
+def prepare(records: DataFrame) -> DataFrame:
+    """Add the parsed helper columns every rule reads (no lookups)."""
+    return records.select(
+        "*",
+        *[is_blank(c).alias(f"_blank_{c}") for c in RECORD_COLUMNS],
+        *[is_numeric(c).alias(f"_num_{c}") for c in NUMERIC_COLUMNS],
+        *[parse_decimal(c, WIDE_DECIMAL_10).alias(f"_val_{c}") for c in NUMERIC_COLUMNS],
+        *[parse_timestamp(c).alias(f"_ts_{c}") for c in TIME_COLUMNS],
+        F.upper(ascii_trim("source_code")).alias("_src"),
+        F.upper(ascii_trim("destination_code")).alias("_dst"),
+    )
+
+
+HELPER_COLUMNS = (
+    [f"_blank_{c}" for c in RECORD_COLUMNS]
+    + [f"_num_{c}" for c in NUMERIC_COLUMNS]
+    + [f"_val_{c}" for c in NUMERIC_COLUMNS]
+    + [f"_ts_{c}" for c in TIME_COLUMNS]
+    + ["_src", "_dst"]
+)
 
 
 @dataclass(frozen=True)
@@ -65,15 +109,16 @@ class RecordRule:
     flags: tuple[str, ...] = ()
 
 
-def _missing_required() -> RecordRule:
-    def detail() -> Column:
-        return F.concat_ws(",", *[F.when(is_blank(c), F.lit(c)) for c in RECORD_COLUMNS])
+def _below_zero(c: str) -> Column:
+    return F.coalesce(value(c) < 0, F.lit(False))
 
+
+def _missing_required() -> RecordRule:
     return RecordRule(
         "rule_missing_required",
         "MISSING_REQUIRED",
-        fires=lambda: F.greatest(*[is_blank(c) for c in RECORD_COLUMNS]),
-        detail=detail,
+        fires=lambda: F.greatest(*[blank(c) for c in RECORD_COLUMNS]),
+        detail=lambda: F.concat_ws(",", *[F.when(blank(c), F.lit(c)) for c in RECORD_COLUMNS]),
         payload=lambda: json_payload(
             [("airline", "airline"), ("source", "source_code"), ("destination", "destination_code")]
             + FARE_COLUMNS
@@ -81,26 +126,26 @@ def _missing_required() -> RecordRule:
     )
 
 
+def _all_fares_numeric() -> Column:
+    return numeric("base_fare_bdt") & numeric("tax_surcharge_bdt") & numeric("total_fare_bdt")
+
+
 def _non_numeric_fare() -> RecordRule:
     return RecordRule(
         "rule_non_numeric_fare",
         "NON_NUMERIC_FARE",
-        fires=lambda: ~(is_numeric("base_fare_bdt") & is_numeric("tax_surcharge_bdt") & is_numeric("total_fare_bdt")),
-        detail=lambda: F.concat_ws(",", *[F.when(~is_numeric(c), F.lit(c)) for _, c in FARE_COLUMNS]),
+        fires=lambda: ~_all_fares_numeric(),
+        detail=lambda: F.concat_ws(",", *[F.when(~numeric(c), F.lit(c)) for _, c in FARE_COLUMNS]),
         payload=lambda: json_payload(FARE_COLUMNS),
     )
 
 
 def _negative_fare() -> RecordRule:
-    def fires() -> Column:
-        all_numeric = is_numeric("base_fare_bdt") & is_numeric("tax_surcharge_bdt") & is_numeric("total_fare_bdt")
-        below = [F.coalesce(parse_decimal(c, WIDE_DECIMAL_10) < 0, F.lit(False)) for _, c in FARE_COLUMNS]
-        return all_numeric & (below[0] | below[1] | below[2])
-
     return RecordRule(
         "rule_negative_fare",
         "NEGATIVE_FARE",
-        fires=fires,
+        fires=lambda: _all_fares_numeric()
+        & (_below_zero("base_fare_bdt") | _below_zero("tax_surcharge_bdt") | _below_zero("total_fare_bdt")),
         detail=lambda: F.concat(
             F.lit("base="), F.col("base_fare_bdt"),
             F.lit(" tax="), F.col("tax_surcharge_bdt"),
@@ -114,7 +159,7 @@ def _unparseable_date() -> RecordRule:
     return RecordRule(
         "rule_unparseable_date",
         "UNPARSEABLE_DATE",
-        fires=lambda: parse_timestamp("departure_datetime").isNull() | parse_timestamp("arrival_datetime").isNull(),
+        fires=lambda: moment("departure_datetime").isNull() | moment("arrival_datetime").isNull(),
         detail=lambda: F.concat(
             F.lit("departure="), F.coalesce(F.col("departure_datetime"), F.lit("<null>")),
             F.lit(" arrival="), F.coalesce(F.col("arrival_datetime"), F.lit("<null>")),
@@ -127,9 +172,7 @@ def _arrival_before_departure() -> RecordRule:
     return RecordRule(
         "rule_arrival_before_departure",
         "ARRIVAL_BEFORE_DEPARTURE",
-        fires=lambda: F.coalesce(
-            parse_timestamp("arrival_datetime") <= parse_timestamp("departure_datetime"), F.lit(False)
-        ),
+        fires=lambda: F.coalesce(moment("arrival_datetime") <= moment("departure_datetime"), F.lit(False)),
         detail=lambda: F.concat(F.col("departure_datetime"), F.lit(" -> "), F.col("arrival_datetime")),
         payload=lambda: json_payload([("departure", "departure_datetime"), ("arrival", "arrival_datetime")]),
     )
@@ -139,10 +182,7 @@ def _self_route() -> RecordRule:
     return RecordRule(
         "rule_self_route",
         "SELF_ROUTE",
-        fires=lambda: ~is_blank("source_code")
-        & F.coalesce(
-            F.upper(ascii_trim("source_code")) == F.upper(ascii_trim("destination_code")), F.lit(False)
-        ),
+        fires=lambda: ~blank("source_code") & F.coalesce(F.col("_src") == F.col("_dst"), F.lit(False)),
         detail=lambda: F.concat(F.col("source_code"), F.lit(" -> "), F.col("destination_code")),
         payload=lambda: json_payload([("source", "source_code"), ("destination", "destination_code")]),
     )
@@ -165,7 +205,7 @@ def _negative_lead_time() -> RecordRule:
     return RecordRule(
         "rule_negative_lead_time",
         "NEGATIVE_LEAD_TIME",
-        fires=lambda: F.coalesce(parse_decimal("days_before_departure", WIDE_DECIMAL_10) < 0, F.lit(False)),
+        fires=lambda: _below_zero("days_before_departure"),
         detail=lambda: labelled("days_before_departure", "days_before_departure"),
         payload=lambda: json_payload([("days_before_departure", "days_before_departure")]),
     )
@@ -175,8 +215,8 @@ def _unknown_airport() -> RecordRule:
     return RecordRule(
         "rule_unknown_airport",
         "UNKNOWN_AIRPORT",
-        fires=lambda: ~is_blank("source_code")
-        & ~is_blank("destination_code")
+        fires=lambda: ~blank("source_code")
+        & ~blank("destination_code")
         & ~(F.col(SOURCE_KNOWN) & F.col(DESTINATION_KNOWN)),
         detail=lambda: F.concat_ws(
             ",",
@@ -193,8 +233,8 @@ def _non_numeric_measure() -> RecordRule:
     return RecordRule(
         "rule_non_numeric_measure",
         "NON_NUMERIC_MEASURE",
-        fires=lambda: ~(is_numeric(cols[0]) & is_numeric(cols[1])),
-        detail=lambda: F.concat_ws(",", *[F.when(~is_numeric(c), labelled(c, c)) for c in cols]),
+        fires=lambda: ~(numeric(cols[0]) & numeric(cols[1])),
+        detail=lambda: F.concat_ws(",", *[F.when(~numeric(c), labelled(c, c)) for c in cols]),
         payload=lambda: json_payload([(c, c) for c in cols]),
     )
 
@@ -203,7 +243,7 @@ def _implausible_duration(max_duration_hrs: float) -> RecordRule:
     bound = float(max_duration_hrs)
 
     def fires() -> Column:
-        d = parse_decimal("duration_hrs", WIDE_DECIMAL_10)
+        d = value("duration_hrs")
         return F.coalesce((d <= 0) | (d > F.lit(str(bound)).cast(WIDE_DECIMAL_10)), F.lit(False))
 
     return RecordRule(
@@ -252,9 +292,7 @@ def with_lookup_flags(
     Each lookup is a distinct key set joined with a size-checked broadcast, so
     the landing side is never shuffled for it. `flags` limits which are added.
     """
-    wanted = set(flags) if flags is not None else {
-        CLASS_OK, STOPOVERS_OK, SEASON_OK, SOURCE_KNOWN, DESTINATION_KNOWN,
-    }
+    wanted = set(flags) if flags is not None else set(LOOKUP_FLAGS)
     out = records
     for field, column, _, _, flag in CATEGORY_FIELDS:
         if flag not in wanted:
@@ -280,7 +318,7 @@ def apply_rule(
     allowed_values: DataFrame | None = None,
 ) -> DataFrame:
     """Reject records of one row-local rule over every landed record."""
-    records = landing
+    records = prepare(landing)
     if rule.flags:
         records = with_lookup_flags(records, airports, allowed_values, set(rule.flags))
     return records.where(rule.fires()).select(
@@ -315,9 +353,9 @@ def row_rule_rejects(
     built, so the per-record array exists only for the few bad records.
     """
     rules = row_rules(max_duration_hrs)
-    flagged = with_lookup_flags(landing, airports, allowed_values).select(
+    flagged = with_lookup_flags(prepare(landing), airports, allowed_values).select(
         *ROW_KEY, *RECORD_COLUMNS, *[rule.fires().alias(f"_f{i}") for i, rule in enumerate(rules)],
-        CLASS_OK, STOPOVERS_OK, SEASON_OK, SOURCE_KNOWN, DESTINATION_KNOWN,
+        *[blank(c) for c in RECORD_COLUMNS], *[numeric(c) for c in NUMERIC_COLUMNS], *LOOKUP_FLAGS,
     )
     bad = flagged.where(F.greatest(*[F.col(f"_f{i}") for i in range(len(rules))]))
     records = F.array(
@@ -357,5 +395,5 @@ def quarantine(
 
 
 def breaks_any_row_rule(max_duration_hrs: float = settings.MAX_DURATION_HRS) -> Column:
-    """True when a record (with lookup flags added) breaks any row-local rule."""
+    """True when a prepared record (with lookup flags added) breaks any row-local rule."""
     return F.greatest(*[rule.fires() for rule in row_rules(max_duration_hrs)])

@@ -27,7 +27,7 @@ from tarmac.functions.text import (
     whole_smallint,
 )
 from tarmac.operators.duplicates import duplicate_occurrences
-from tarmac.operators.rules import breaks_any_row_rule, with_lookup_flags
+from tarmac.operators.rules import breaks_any_row_rule, prepare, with_lookup_flags
 from tarmac.schemas import MONEY, RECORD_COLUMNS, ROW_KEY, STAGING_COLUMNS
 from tarmac.sources.lookups import bounded_broadcast, domain
 
@@ -59,7 +59,8 @@ def clean_records(
 
     An earlier copy of a duplicated record stays when it breaks no rule itself.
     """
-    passing = with_lookup_flags(landing, airports, allowed_values).where(~breaks_any_row_rule(max_duration_hrs))
+    checked = with_lookup_flags(prepare(landing), airports, allowed_values)
+    passing = checked.where(~breaks_any_row_rule(max_duration_hrs))
     later_copies = duplicate_occurrences(landing, bucket_rows).select(*ROW_KEY)
     return passing.join(later_copies, ROW_KEY, "left_anti").select(*ROW_KEY, *RECORD_COLUMNS)
 
@@ -83,8 +84,16 @@ def cast_measures() -> dict[str, Column]:
     }
 
 
+FARE_SOURCES = ["base_fare_bdt", "tax_surcharge_bdt", "total_fare_bdt"]
+
+
+def with_parsed_fares(records: DataFrame) -> DataFrame:
+    """Add each fare parsed once to 10 decimal places; the money columns read these."""
+    return records.select("*", *[parse_decimal(c, DECIMAL_10).alias(f"_fare_{c}") for c in FARE_SOURCES])
+
+
 def _fare(c: str) -> Column:
-    return parse_decimal(c, DECIMAL_10)
+    return F.col(f"_fare_{c}")
 
 
 def _cents(c: str) -> Column:
@@ -164,7 +173,7 @@ def stage(
         **fare_discrepancy(tolerance),
         **peak_season(regular_label),
     }
-    typed = with_stopover_count(clean, allowed_values)
+    typed = with_parsed_fares(with_stopover_count(clean, allowed_values))
     return typed.select(*[exprs[c].alias(c) for c in STAGING_COLUMNS], *keep)
 
 

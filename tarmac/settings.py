@@ -33,6 +33,6 @@ TOP_ROUTES_N = 8
 # than this is split across tasks, so one hot group never lands in one task.
 NUMBERING_BUCKET_ROWS = 200_000
 
-# Largest lookup table that is broadcast to every task; a larger one is joined
-# with a shuffle instead.
-BROADCAST_MAX_ROWS = 100_000
+# Largest lookup (by Catalyst's size estimate) that is broadcast to every task;
+# a larger one is joined with a shuffle instead.
+BROADCAST_MAX_BYTES = 8 * 1024 * 1024

@@ -14,12 +14,19 @@ from tarmac import settings
 from tarmac.functions.text import ascii_trim, is_blank
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = settings.BROADCAST_MAX_ROWS) -> DataFrame:
-    """`broadcast(df)` when it has at most `max_rows` rows, else `df` unchanged.
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a plan: an upper bound taken from file sizes, no job run."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    The count runs on the (small) lookup only.
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = settings.BROADCAST_MAX_BYTES) -> DataFrame:
+    """`broadcast(df)` when its estimated size is at most `max_bytes`, else `df` unchanged.
+
+    The estimate never undercounts the scanned files (filters and aggregates
+    do not shrink it), so a lookup that grows past the bound falls back to a
+    shuffle join instead of flooding executor memory.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 
