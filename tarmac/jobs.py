@@ -261,22 +261,42 @@ def validate_run_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def landed_records(spark: SparkSession, t: FareTables) -> tuple[DataFrame, DataFrame]:
+    """Every batch's records and their reject records, each written once and read back.
+
+    Landing the extracts and quarantining the records are the first steps of
+    any run; writing them keeps line parsing and rule evaluation out of every
+    later branch of the plan, and leaves the rejects readable.
+    """
+    root = pub.new_run_dir(spark, "landing")
+    pub.publish(spark, root, {"fare_landing": extracts.land_fare_extracts(t.extracts)}, group="landing")
+    landed = pub.read_published(spark, root, "landing", "fare_landing").drop("ingested_at")
+    records = t.landing.select(*landed.columns).unionByName(landed)
+    pub.publish(spark, root, {"rejects": rules.quarantine(records, t.airports, t.allowed_values)}, group="quality")
+    return records, pub.read_published(spark, root, "quality", "rejects")
+
+
 def run_fare_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of every run request, each judged as if it were the only run."""
+    """Outcome of every run request, each judged as if it were the only run (lands the extracts first)."""
     t = _tables(spark, folder)
-    return runs.run_fare_batch(t.runs, t.landing, t.extracts, t.airports, t.allowed_values)
+    records, rejects = landed_records(spark, t)
+    return runs.run_fare_batch(t.runs, t.landing, t.extracts, t.airports, t.allowed_values, records, rejects)
 
 
 def replay_fare_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table after applying every run request in order."""
+    """The fact table after applying every run request in order (lands the extracts first)."""
     t = _tables(spark, folder)
-    return runs.replay_fare_runs(t.runs, t.landing, t.extracts, t.airports, t.allowed_values)
+    records, rejects = landed_records(spark, t)
+    return runs.replay_fare_runs(
+        t.runs, t.landing, t.extracts, t.airports, t.allowed_values, records=records, rejects=rejects
+    )
 
 
 def pending_reruns(spark: SparkSession, folder: str) -> DataFrame:
-    """Batches whose latest run request did not load."""
+    """Batches whose latest run request did not load (lands the extracts first)."""
     t = _tables(spark, folder)
-    return runs.pending_reruns(t.runs, t.landing, t.extracts, t.airports, t.allowed_values)
+    records, rejects = landed_records(spark, t)
+    return runs.pending_reruns(t.runs, t.landing, t.extracts, t.airports, t.allowed_values, records, rejects)
 
 
 # ------------------------------------------------------------------ seeds
@@ -310,7 +330,10 @@ def fact_load(spark: SparkSession, folder: str) -> DataFrame:
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The replayed fact's columns checked against the 25-column fact contract."""
     t = _tables(spark, folder)
-    fact = runs.replay_fare_runs(t.runs, t.landing, t.extracts, t.airports, t.allowed_values).drop("run_id")
+    records, rejects = landed_records(spark, t)
+    fact = runs.replay_fare_runs(
+        t.runs, t.landing, t.extracts, t.airports, t.allowed_values, records=records, rejects=rejects
+    ).drop("run_id")
     return fact_sink.schema_drift(spark, fact.columns)
 
 
@@ -335,7 +358,10 @@ def build_kpi_marts(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = _tables(spark, folder)
     root = pub.new_run_dir(spark, "build_kpi_marts")
-    replayed = runs.replay_fare_runs(t.runs, t.landing, t.extracts, t.airports, t.allowed_values)
+    records, rejects = landed_records(spark, t)
+    replayed = runs.replay_fare_runs(
+        t.runs, t.landing, t.extracts, t.airports, t.allowed_values, records=records, rejects=rejects
+    )
     pub.publish(spark, root, {"fct_flights": replayed}, group="fact", audit_column="loaded_at")
     fact = pub.read_published(spark, root, "fact", "fct_flights").drop("loaded_at", "run_id")
     return pipeline.publish_marts(spark, root, fact, fact.count())

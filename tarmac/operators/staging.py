@@ -65,6 +65,11 @@ def clean_records(
     return passing.join(later_copies, ROW_KEY, "left_anti").select(*ROW_KEY, *RECORD_COLUMNS)
 
 
+def clean_from_rejects(records: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Records with no reject record, when the reject records are already at hand (for instance written)."""
+    return records.join(rejects.select(*ROW_KEY).distinct(), ROW_KEY, "left_anti").select(*ROW_KEY, *RECORD_COLUMNS)
+
+
 def normalized_text() -> dict[str, Column]:
     """The ten text columns trimmed of ASCII spaces, codes upper-cased."""
     out = {}

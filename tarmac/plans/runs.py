@@ -69,13 +69,20 @@ def validate_run_requests(runs: DataFrame, landing: DataFrame, extracts: DataFra
 
 
 def batch_outcomes(
-    landing: DataFrame, extracts: DataFrame, airports: DataFrame, allowed_values: DataFrame
+    records: DataFrame,
+    extracts: DataFrame,
+    airports: DataFrame,
+    allowed_values: DataFrame,
+    rejects: DataFrame | None = None,
 ) -> DataFrame:
-    """Per batch: header verdict, landed/rejected/clean counts and whether the column checks fail."""
-    records = all_records(landing, extracts)
-    rejects = rules.quarantine(records, airports, allowed_values)
+    """Per batch: header verdict, landed/rejected/clean counts and whether the column checks fail.
+
+    `records` are every batch's records (see `all_records`); `rejects` their
+    reject records when already computed (by default they are computed here).
+    """
+    rejects = rejects if rejects is not None else rules.quarantine(records, airports, allowed_values)
     acc = gates.batch_row_accounting(records, rejects)
-    staged = staging.build_staging(records, airports, allowed_values)
+    staged = staging.stage(staging.clean_from_rejects(records, rejects), allowed_values)
     failing = gates.failed_batches(gates.column_checks(staged)).select(
         "batch_id", F.lit(True).alias("_checks_failed")
     )
@@ -114,11 +121,23 @@ def _status(checked: DataFrame) -> DataFrame:
 
 
 def run_outcomes(
-    runs: DataFrame, landing: DataFrame, extracts: DataFrame, airports: DataFrame, allowed_values: DataFrame
+    runs: DataFrame,
+    landing: DataFrame,
+    extracts: DataFrame,
+    airports: DataFrame,
+    allowed_values: DataFrame,
+    records: DataFrame | None = None,
+    rejects: DataFrame | None = None,
 ) -> DataFrame:
-    """Every run with its status and counts, plus the resolved parameters (for replay)."""
+    """Every run with its status and counts, plus the resolved parameters (for replay).
+
+    `records` may pass every batch's records already landed and `rejects`
+    their reject records (for instance written tables); by default both are
+    derived from the inputs.
+    """
+    records = records if records is not None else all_records(landing, extracts)
     requests = validate_run_requests(runs, landing, extracts)
-    outcomes = batch_outcomes(landing, extracts, airports, allowed_values)
+    outcomes = batch_outcomes(records, extracts, airports, allowed_values, rejects)
     checked = _status(requests.join(outcomes, "batch_id", "left"))
     measured = ~F.col("status").isin("refused", "missing_file", "header_failed")
     landed = F.coalesce(F.col("landed_rows"), F.lit(0)).cast("long")
@@ -140,10 +159,16 @@ def run_outcomes(
 
 
 def run_fare_batch(
-    runs: DataFrame, landing: DataFrame, extracts: DataFrame, airports: DataFrame, allowed_values: DataFrame
+    runs: DataFrame,
+    landing: DataFrame,
+    extracts: DataFrame,
+    airports: DataFrame,
+    allowed_values: DataFrame,
+    records: DataFrame | None = None,
+    rejects: DataFrame | None = None,
 ) -> DataFrame:
     """One row per run request: status, landed/rejected rows, reject rate and rows loaded."""
-    return run_outcomes(runs, landing, extracts, airports, allowed_values).select(
+    return run_outcomes(runs, landing, extracts, airports, allowed_values, records, rejects).select(
         "run_id", "batch_id", "status", "landed_rows", "rejected_rows", "reject_rate", "loaded_rows"
     )
 
@@ -169,6 +194,8 @@ def replay_fare_runs(
     airports: DataFrame,
     allowed_values: DataFrame,
     regular_label: str = settings.REGULAR_SEASON_LABEL,
+    records: DataFrame | None = None,
+    rejects: DataFrame | None = None,
 ) -> DataFrame:
     """The fact after applying every run in order: each loaded batch holds its last loaded run's rows.
 
@@ -177,19 +204,26 @@ def replay_fare_runs(
     computed directly: pick each batch's last loaded run, stage the batch with
     that run's tolerance, and tag the rows with the run id.
     """
-    outcomes = run_outcomes(runs, landing, extracts, airports, allowed_values)
+    records = records if records is not None else all_records(landing, extracts)
+    rejects = rejects if rejects is not None else rules.quarantine(records, airports, allowed_values)
+    outcomes = run_outcomes(runs, landing, extracts, airports, allowed_values, records, rejects)
     chosen = last_loaded_runs(outcomes)
-    records = all_records(landing, extracts)
-    clean = staging.clean_records(records, airports, allowed_values).join(chosen, "batch_id")
+    clean = staging.clean_from_rejects(records, rejects).join(chosen, "batch_id")
     staged = staging.stage(clean, allowed_values, F.col("fare_tolerance"), regular_label, keep=["run_id"])
     return staged.select(*STAGING_COLUMNS, "run_id")
 
 
 def pending_reruns(
-    runs: DataFrame, landing: DataFrame, extracts: DataFrame, airports: DataFrame, allowed_values: DataFrame
+    runs: DataFrame,
+    landing: DataFrame,
+    extracts: DataFrame,
+    airports: DataFrame,
+    allowed_values: DataFrame,
+    records: DataFrame | None = None,
+    rejects: DataFrame | None = None,
 ) -> DataFrame:
     """Batches whose latest run did not load: last run, its status, and whether any run loaded."""
-    outcomes = run_outcomes(runs, landing, extracts, airports, allowed_values)
+    outcomes = run_outcomes(runs, landing, extracts, airports, allowed_values, records, rejects)
     ranked = outcomes.withColumn("_rank", F.row_number().over(_latest_first("requested_at", "run_id"))).withColumn(
         "_ever", F.max((F.col("status") == "loaded").cast("int")).over(Window.partitionBy("batch_id"))
     )

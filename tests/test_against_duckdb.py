@@ -9,6 +9,7 @@ import pytest
 from compare import assert_same
 from tarmac import jobs
 from tarmac.operators import duckdb_sql as S
+from tarmac.plans import duckdb_sql as R
 from tarmac.sources import duckdb_sql as X
 
 CASES = {
@@ -40,6 +41,10 @@ CASES = {
     "csv_landing": (jobs.csv_landing, X.CSV_LANDING_SQL),
     "row_lineage": (jobs.row_lineage, X.ROW_LINEAGE_SQL),
     "quarantine_new_extracts": (jobs.quarantine_new_extracts, X.QUARANTINE_NEW_EXTRACTS_SQL),
+    "validate_run_requests": (jobs.validate_run_requests, R.VALIDATE_RUN_REQUESTS_SQL),
+    "run_fare_batch": (jobs.run_fare_batch, R.RUN_FARE_BATCH_SQL),
+    "pending_reruns": (jobs.pending_reruns, R.PENDING_RERUNS_SQL),
+    "replay_fare_runs": (jobs.replay_fare_runs, R.REPLAY_FARE_RUNS_SQL),
 }
 
 
@@ -49,7 +54,9 @@ def test_matches_duckdb(spark, sf001, name):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name", ["quarantine", "build_staging", "csv_landing", "kpi_popular_routes"])
+@pytest.mark.parametrize(
+    "name", ["quarantine", "build_staging", "csv_landing", "kpi_popular_routes", "run_fare_batch", "validate_run_requests"]
+)
 def test_matches_duckdb_on_odd_rows(spark, data_root, name):
     folder = os.path.join(data_root, "odd")
     if not os.path.isdir(folder):
