@@ -294,21 +294,24 @@ def with_lookup_flags(
     """
     wanted = set(flags) if flags is not None else set(LOOKUP_FLAGS)
     out = records
+    added = []
     for field, column, _, _, flag in CATEGORY_FIELDS:
-        if flag not in wanted:
-            continue
-        keys = bounded_broadcast(domain(allowed_values, field).select(F.col("key").alias(flag + "_k")))
-        out = out.join(keys, F.upper(ascii_trim(column)) == F.col(flag + "_k"), "left")
-        out = out.withColumn(flag, F.col(flag + "_k").isNotNull()).drop(flag + "_k")
-    if wanted & {SOURCE_KNOWN, DESTINATION_KNOWN}:
+        if flag in wanted:
+            keys = bounded_broadcast(domain(allowed_values, field).select(F.col("key").alias(flag + "_k")))
+            out = out.join(keys, F.upper(ascii_trim(column)) == F.col(flag + "_k"), "left")
+            added.append(flag)
+    airport_flags = [(f, c) for f, c in ((SOURCE_KNOWN, "source_code"), (DESTINATION_KNOWN, "destination_code")) if f in wanted]
+    if airport_flags:
         codes = bounded_broadcast(airport_codes(airports))
-        for flag, column in ((SOURCE_KNOWN, "source_code"), (DESTINATION_KNOWN, "destination_code")):
-            if flag not in wanted:
-                continue
+        for flag, column in airport_flags:
             keys = codes.select(F.col("code").alias(flag + "_k"))
             out = out.join(keys, F.upper(ascii_trim(column)) == F.col(flag + "_k"), "left")
-            out = out.withColumn(flag, F.col(flag + "_k").isNotNull()).drop(flag + "_k")
-    return out
+            added.append(flag)
+    keys = {flag + "_k" for flag in added}
+    return out.select(
+        *[c for c in out.columns if c not in keys],
+        *[F.col(flag + "_k").isNotNull().alias(flag) for flag in added],
+    )
 
 
 def apply_rule(
