@@ -401,3 +401,8 @@ def adhoc_sql_over_marts(spark: SparkSession, folder: str, query: str = ANALYST_
     pub.register_views(spark, root, "fact")
     pub.register_views(spark, root, pipeline.MART_GROUP)
     return spark.sql(query)
+
+
+def discrepancy_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per airline and departure month: bookings, flagged discrepancies and their mean percent gap."""
+    return marts.discrepancy_trend(_fact(_tables(spark, folder)))

@@ -454,3 +454,15 @@ UNION ALL SELECT 'kpi_popular_routes_rows', (SELECT count(*) FROM rts), NULL, (S
 UNION ALL SELECT 'bookings_sum', CAST((SELECT coalesce(sum(bookings), 0) FROM book) AS BIGINT), fact_rows,
   (SELECT coalesce(sum(bookings), 0) FROM book) = fact_rows FROM n""",
 )
+
+DISCREPANCY_TREND_SQL = _with_staging(
+    """g AS (
+  SELECT airline, strftime(departure_at, '%Y-%m') AS departure_month, CAST(count(*) AS BIGINT) AS bookings,
+         CAST(count(*) FILTER (WHERE has_fare_discrepancy) AS BIGINT) AS flagged_rows,
+         sum(CAST(fare_variance_pct * 1000 AS HUGEINT)) FILTER (WHERE has_fare_discrepancy) AS pct_units
+  FROM stg GROUP BY 1, 2
+)""",
+    f"""SELECT airline, departure_month, bookings, flagged_rows,
+  CASE WHEN flagged_rows > 0 THEN {scaled(rdiv('pct_units', 'flagged_rows'), 3, 8)} END AS avg_flagged_variance_pct
+FROM g""",
+)

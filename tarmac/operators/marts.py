@@ -200,3 +200,27 @@ def approx_kpi_popular_routes(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
 def top_routes(popular_routes: DataFrame, n: int = settings.TOP_ROUTES_N) -> DataFrame:
     """The `n` most booked routes of the ranking (the ranking already breaks ties)."""
     return popular_routes.where(F.col("rank_position") <= n)
+
+
+def discrepancy_trend(fact: DataFrame) -> DataFrame:
+    """Per airline and departure month: staged records, flagged discrepancies and their mean gap.
+
+    Shows where reported totals drift from base plus tax over time. The mean
+    percent gap covers flagged records only and is rounded half away from zero
+    from the exact quotient, like every other mean here.
+    """
+    month = F.date_format("departure_at", "yyyy-MM")
+    g = fact.groupBy("airline", month.alias("departure_month")).agg(
+        F.count(F.lit(1)).alias("bookings"),
+        F.count_if(F.col("has_fare_discrepancy")).alias("flagged_rows"),
+        F.sum(F.when(F.col("has_fare_discrepancy"), F.col("fare_variance_pct"))).alias("_pct_sum"),
+    )
+    return g.select(
+        "airline",
+        "departure_month",
+        "bookings",
+        F.col("flagged_rows").cast("long").alias("flagged_rows"),
+        round_quotient(F.col("_pct_sum") * F.lit(1000), F.col("flagged_rows") * F.lit(1000), 8, 3).alias(
+            "avg_flagged_variance_pct"
+        ),
+    )

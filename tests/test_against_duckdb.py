@@ -37,6 +37,7 @@ CASES = {
     "kpi_popular_routes": (jobs.kpi_popular_routes, S.KPI_POPULAR_ROUTES_SQL),
     "top_routes": (jobs.top_routes, S.TOP_ROUTES_SQL),
     "kpi_reconciliation": (jobs.kpi_reconciliation, S.KPI_RECONCILIATION_SQL),
+    "discrepancy_trend": (jobs.discrepancy_trend, S.DISCREPANCY_TREND_SQL),
     "header_contract": (jobs.header_contract, X.HEADER_CONTRACT_SQL),
     "csv_landing": (jobs.csv_landing, X.CSV_LANDING_SQL),
     "row_lineage": (jobs.row_lineage, X.ROW_LINEAGE_SQL),
