@@ -43,7 +43,7 @@ def start_quarantine(
 ) -> tuple[StreamingQuery, BatchUpsert]:
     """Reject records of the twelve rules, kept exact per batch as records stream in."""
     sink = BatchUpsert(
-        _spark(stream), root, lambda recs: {"rejects": rules.quarantine(recs, airports, allowed_values)}, stream.schema
+        _spark(stream), root, lambda recs, _: {"rejects": rules.quarantine(recs, airports, allowed_values)}, stream.schema
     )
     return _start(stream, sink, trigger), sink
 
@@ -55,7 +55,7 @@ def start_staging(
     sink = BatchUpsert(
         _spark(stream),
         root,
-        lambda recs: {"staging": staging.build_staging(recs, airports, allowed_values)},
+        lambda recs, _: {"staging": staging.build_staging(recs, airports, allowed_values)},
         stream.schema,
     )
     return _start(stream, sink, trigger), sink
@@ -71,7 +71,7 @@ def start_reject_rate_gate(
 ) -> tuple[StreamingQuery, BatchUpsert]:
     """Each batch's reject rate and gate decision, updated as its records arrive."""
 
-    def rebuild(recs: DataFrame) -> dict[str, DataFrame]:
+    def rebuild(recs: DataFrame, _: str) -> dict[str, DataFrame]:
         return {"gate": gates.reject_rate_gate(recs, rules.quarantine(recs, airports, allowed_values), threshold)}
 
     sink = BatchUpsert(_spark(stream), root, rebuild, stream.schema)
@@ -159,7 +159,7 @@ def start_marts(
 ) -> tuple[StreamingQuery, BatchUpsert]:
     """Per-batch partial aggregates of the airline and route marts, kept exact as records arrive."""
 
-    def rebuild(recs: DataFrame) -> dict[str, DataFrame]:
+    def rebuild(recs: DataFrame, _: str) -> dict[str, DataFrame]:
         fact = staging.build_staging(recs, airports, allowed_values)
         return {"fare_by_airline": fare_by_airline_partials(fact), "routes": route_partials(fact)}
 
@@ -180,7 +180,7 @@ def current_popular_routes(sink: BatchUpsert) -> DataFrame:
 
 def start_land_extracts(stream: DataFrame, root: str, trigger: dict | None = None) -> tuple[StreamingQuery, BatchUpsert]:
     """Landing rows of extracts whose lines stream in, in any order; a file lands once its header passes."""
-    sink = BatchUpsert(_spark(stream), root, lambda lines: {"landing": ext.csv_landing(lines)}, stream.schema)
+    sink = BatchUpsert(_spark(stream), root, lambda lines, _: {"landing": ext.csv_landing(lines)}, stream.schema)
     return _start(stream, sink, trigger), sink
 
 
@@ -198,11 +198,21 @@ def start_replay_runs(
 ) -> tuple[StreamingQuery, BatchUpsert]:
     """The fact as run requests stream in: each loaded batch holds its last loaded run's rows."""
 
-    def rebuild(requests: DataFrame) -> dict[str, DataFrame]:
+    def rebuild(requests: DataFrame, scratch: str) -> dict[str, DataFrame]:
+        # Land and quarantine the touched batches once, as a run does, so the
+        # replay reads written tables instead of re-deriving them per branch.
+        spark = requests.sparkSession
         touched = requests.select("batch_id").distinct()
         land = landing.join(touched, "batch_id", "left_semi")
         lines = extracts.join(touched, "batch_id", "left_semi")
-        return {"fact": run_plans.replay_fare_runs(requests, land, lines, airports, allowed_values)}
+        run_plans.all_records(land, lines).write.parquet(f"{scratch}/records")
+        records = spark.read.parquet(f"{scratch}/records")
+        rules.quarantine(records, airports, allowed_values).write.parquet(f"{scratch}/rejects")
+        rejects = spark.read.parquet(f"{scratch}/rejects")
+        fact = run_plans.replay_fare_runs(
+            requests, land, lines, airports, allowed_values, records=records, rejects=rejects
+        )
+        return {"fact": fact}
 
     sink = BatchUpsert(_spark(stream), root, rebuild, stream.schema)
     return _start(stream, sink, trigger), sink

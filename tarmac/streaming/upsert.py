@@ -34,7 +34,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tarmac.sinks.publish import _fs, _read_text, _write_atomically
 
-Rebuild = Callable[[DataFrame], dict[str, DataFrame]]
+# rebuild(records of the touched batches, a fresh scratch folder) -> outputs
+Rebuild = Callable[[DataFrame, str], dict[str, DataFrame]]
 
 
 class BatchUpsert:
@@ -75,7 +76,7 @@ class BatchUpsert:
         touched = self.store([attempt], only=True).select(self.key).distinct()
         records = self.store([attempt]).join(touched, self.key, "left_semi")
         outputs = {}
-        for name, df in self.rebuild(records).items():
+        for name, df in self.rebuild(records, f"{self.root}/scratch/{attempt}").items():
             out_dir = f"{self.root}/out/{name}/{attempt}"
             df.withColumn("_epoch", F.lit(epoch)).write.parquet(out_dir)
             outputs[name] = out_dir
