@@ -185,24 +185,41 @@ def kpi_reconciliation(
     """Six checks: fact populated and equal to rows staged, marts populated, bookings add up.
 
     `expected_rows` is a one-row DataFrame with column `expected` or an int.
-    All counts are computed in one job: each input becomes a one-row aggregate
-    and they are joined together (one-row sides only).
+    Every count is a one-row aggregate; they are stacked into (name, value)
+    rows and pivoted into one row, so the whole check is a single small job.
     """
-    def one(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias(name))
-
-    counts = one(fact, "fact_rows")
-    for df, name in (
-        (fare_by_airline, "kpi_fare_by_airline_rows"),
-        (seasonal, "kpi_seasonal_variation_rows"),
-        (bookings, "kpi_bookings_by_airline_rows"),
-        (routes, "kpi_popular_routes_rows"),
-    ):
-        counts = counts.crossJoin(one(df, name))
-    counts = counts.crossJoin(bookings.agg(F.coalesce(F.sum("bookings"), F.lit(0)).cast("long").alias("bookings_sum")))
+    named = [
+        fact.agg(F.count(F.lit(1)).cast("long").alias("v")).select(F.lit("fact_rows").alias("k"), "v"),
+        fare_by_airline.agg(F.count(F.lit(1)).cast("long").alias("v")).select(
+            F.lit("kpi_fare_by_airline_rows").alias("k"), "v"
+        ),
+        seasonal.agg(F.count(F.lit(1)).cast("long").alias("v")).select(
+            F.lit("kpi_seasonal_variation_rows").alias("k"), "v"
+        ),
+        bookings.agg(F.count(F.lit(1)).cast("long").alias("v")).select(
+            F.lit("kpi_bookings_by_airline_rows").alias("k"), "v"
+        ),
+        routes.agg(F.count(F.lit(1)).cast("long").alias("v")).select(F.lit("kpi_popular_routes_rows").alias("k"), "v"),
+        bookings.agg(F.coalesce(F.sum("bookings"), F.lit(0)).cast("long").alias("v")).select(
+            F.lit("bookings_sum").alias("k"), "v"
+        ),
+    ]
     if isinstance(expected_rows, DataFrame):
-        counts = counts.crossJoin(expected_rows.select(F.col("expected").cast("long").alias("expected_rows")))
-    else:
+        named.append(expected_rows.select(F.lit("expected_rows").alias("k"), F.col("expected").cast("long").alias("v")))
+    stacked = named[0]
+    for df in named[1:]:
+        stacked = stacked.unionByName(df)
+    names = [
+        "fact_rows",
+        "kpi_fare_by_airline_rows",
+        "kpi_seasonal_variation_rows",
+        "kpi_bookings_by_airline_rows",
+        "kpi_popular_routes_rows",
+        "bookings_sum",
+        "expected_rows",
+    ]
+    counts = stacked.groupBy().pivot("k", names).agg(F.first("v"))
+    if not isinstance(expected_rows, DataFrame):
         counts = counts.withColumn("expected_rows", F.lit(int(expected_rows)).cast("long"))
 
     def check(name, observed, expected, passed):
@@ -215,12 +232,7 @@ def kpi_reconciliation(
 
     fr, ex = F.col("fact_rows"), F.col("expected_rows")
     items = [check("fact_rows", fr, ex, (fr == ex) & (fr > 0))]
-    for name in (
-        "kpi_fare_by_airline_rows",
-        "kpi_seasonal_variation_rows",
-        "kpi_bookings_by_airline_rows",
-        "kpi_popular_routes_rows",
-    ):
+    for name in names[1:5]:
         items.append(check(name, F.col(name), F.lit(None), F.col(name) > 0))
     items.append(check("bookings_sum", F.col("bookings_sum"), fr, F.col("bookings_sum") == fr))
     return counts.select(F.inline(F.array(*items)))
