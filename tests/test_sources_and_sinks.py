@@ -184,3 +184,27 @@ def test_end_to_end_at_two_thresholds(spark, scratch_dir):
     assert fact_sink.read_fact(spark, root).count() == 16
     marts_now = pub.current_versions(spark, root, pipeline.MART_GROUP)
     assert sorted(marts_now) == sorted(pipeline.build_marts(fact_sink.read_fact(spark, root)))
+
+
+def test_csv_files_are_numbered_in_file_order_across_splits(spark, scratch_dir):
+    from tarmac.sources.csv_files import extract_lines
+
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(folder)
+    lines = [B.HEADER] + [B.csv_line(dict(B.CLEAN, days_before_departure=str(i))) for i in range(3000)]
+    lines.insert(5, "")
+    with open(os.path.join(folder, "fares_test_001.csv"), "w", encoding="utf-8", newline="\r\n") as f:
+        f.write("\n".join(lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = extract_lines(spark, folder)
+        assert got.rdd.getNumPartitions() > 1
+        rows = sorted((r["line_no"], r["line"]) for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert [n for n, _ in rows] == list(range(1, len(lines) + 1))
+    assert [line for _, line in rows] == lines
+    landed = extracts.csv_landing(extract_lines(spark, folder)).orderBy("raw_row_num").collect()
+    assert len(landed) == 3000 and landed[-1]["days_before_departure"] == "2999"
+    assert {r["batch_id"] for r in landed} == {"fares_test_001"}
