@@ -38,12 +38,12 @@ def copy_key() -> Column:
     return F.to_json(F.array(*[F.col(c) for c in RECORD_COLUMNS]))
 
 
-def duplicate_occurrences(landing: DataFrame, bucket_rows: int = settings.NUMBERING_BUCKET_ROWS) -> DataFrame:
-    """(batch_id, raw_row_num, occurrence) for every record that repeats an earlier one.
+def later_copies(landing: DataFrame) -> DataFrame:
+    """(batch_id, _first_row, raw_row_num) of every record that repeats an earlier one.
 
-    `occurrence` is 2 for the second copy, 3 for the third, and so on. Within a
-    batch a group of copies is identified by its first row number, so after
-    the grouping only narrow (batch, first row, row) tuples move.
+    Within a batch a group of copies is identified by its first row number, so
+    after the grouping only narrow (batch, first row, row) tuples move. This
+    is all that excluding duplicates needs; occurrence numbers are extra.
     """
     keyed = landing.select("batch_id", "raw_row_num", copy_key().alias(_GROUP))
     groups = (
@@ -52,10 +52,18 @@ def duplicate_occurrences(landing: DataFrame, bucket_rows: int = settings.NUMBER
         .where(F.col("_copies") > 1)
         .select("batch_id", _GROUP, "_first_row")
     )
-    later = (
+    return (
         keyed.join(groups, ["batch_id", _GROUP])
         .where(F.col("raw_row_num") != F.col("_first_row"))
         .select("batch_id", "_first_row", "raw_row_num")
     )
+
+
+def duplicate_occurrences(landing: DataFrame, bucket_rows: int = settings.NUMBERING_BUCKET_ROWS) -> DataFrame:
+    """(batch_id, raw_row_num, occurrence) for every record that repeats an earlier one.
+
+    `occurrence` is 2 for the second copy, 3 for the third, and so on.
+    """
+    later = later_copies(landing)
     numbered = number_within(later, ["batch_id", "_first_row"], "raw_row_num", "_later", bucket_rows)
     return numbered.select("batch_id", "raw_row_num", (F.col("_later") + F.lit(1)).alias("occurrence"))

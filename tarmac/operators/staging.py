@@ -26,7 +26,7 @@ from tarmac.functions.text import (
     parse_timestamp,
     whole_smallint,
 )
-from tarmac.operators.duplicates import duplicate_occurrences
+from tarmac.operators.duplicates import later_copies
 from tarmac.operators.rules import breaks_any_row_rule, prepare, with_lookup_flags
 from tarmac.schemas import MONEY, RECORD_COLUMNS, ROW_KEY, STAGING_COLUMNS
 from tarmac.sources.lookups import bounded_broadcast, domain
@@ -53,7 +53,6 @@ def clean_records(
     airports: DataFrame,
     allowed_values: DataFrame,
     max_duration_hrs: float = settings.MAX_DURATION_HRS,
-    bucket_rows: int = settings.NUMBERING_BUCKET_ROWS,
 ) -> DataFrame:
     """Landed records with no reject record: batch_id, raw_row_num and the 17 raw values.
 
@@ -61,8 +60,9 @@ def clean_records(
     """
     checked = with_lookup_flags(prepare(landing), airports, allowed_values)
     passing = checked.where(~breaks_any_row_rule(max_duration_hrs))
-    later_copies = duplicate_occurrences(landing, bucket_rows).select(*ROW_KEY)
-    return passing.join(later_copies, ROW_KEY, "left_anti").select(*ROW_KEY, *RECORD_COLUMNS)
+    # Only which records are later copies matters here, not their numbers.
+    repeats = later_copies(landing).select(*ROW_KEY)
+    return passing.join(repeats, ROW_KEY, "left_anti").select(*ROW_KEY, *RECORD_COLUMNS)
 
 
 def clean_from_rejects(records: DataFrame, rejects: DataFrame) -> DataFrame:
@@ -189,8 +189,7 @@ def build_staging(
     tolerance: Decimal | str | float = settings.FARE_TOLERANCE,
     regular_label: str = settings.REGULAR_SEASON_LABEL,
     max_duration_hrs: float = settings.MAX_DURATION_HRS,
-    bucket_rows: int = settings.NUMBERING_BUCKET_ROWS,
 ) -> DataFrame:
     """Typed, normalised, reconciled staging rows for every clean landed record."""
-    clean = clean_records(landing, airports, allowed_values, max_duration_hrs, bucket_rows)
+    clean = clean_records(landing, airports, allowed_values, max_duration_hrs)
     return stage(clean, allowed_values, tolerance, regular_label)
