@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarmac import settings
 from tarmac.operators import gates, marts, rules, staging
-from tarmac.plans import pipeline, runs
+from tarmac.plans import end_to_end, runs
 from tarmac.sinks import fact as fact_sink
 from tarmac.sinks import publish as pub
 from tarmac.sources import extracts, seeds
@@ -364,7 +364,7 @@ def build_kpi_marts(spark: SparkSession, folder: str) -> DataFrame:
     )
     pub.publish(spark, root, {"fct_flights": replayed}, group="fact", audit_column="loaded_at")
     fact = pub.read_published(spark, root, "fact", "fct_flights").drop("loaded_at", "run_id")
-    return pipeline.publish_marts(spark, root, fact, fact.count())
+    return end_to_end.publish_marts(spark, root, fact, fact.count())
 
 
 ANALYST_QUERY = """
@@ -397,9 +397,9 @@ def adhoc_sql_over_marts(spark: SparkSession, folder: str, query: str = ANALYST_
         group="fact",
     )
     written = pub.read_published(spark, root, "fact", "fct_flights")
-    pipeline.publish_marts(spark, root, written, written.count())
+    end_to_end.publish_marts(spark, root, written, written.count())
     pub.register_views(spark, root, "fact")
-    pub.register_views(spark, root, pipeline.MART_GROUP)
+    pub.register_views(spark, root, end_to_end.MART_GROUP)
     return spark.sql(query)
 
 

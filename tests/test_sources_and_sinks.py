@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tarmac.operators import gates
 from tarmac.operators.numbering import number_within
-from tarmac.plans import pipeline
+from tarmac.plans import end_to_end
 from tarmac.sinks import fact as fact_sink
 from tarmac.sinks import publish as pub
 from tarmac.sources import extracts, seeds
@@ -173,17 +173,17 @@ def test_end_to_end_at_two_thresholds(spark, scratch_dir):
     rows = _fixture_rows()
     assert len(rows) == 32
     land = B.landing(spark, rows)
-    root = os.path.join(scratch_dir, "pipeline")
-    loose = pipeline.run_pipeline(spark, root, land, B.airports(spark), B.allowed_values(spark), reject_rate_threshold=0.6)
+    root = os.path.join(scratch_dir, "warehouse")
+    loose = end_to_end.run_end_to_end(spark, root, land, B.airports(spark), B.allowed_values(spark), reject_rate_threshold=0.6)
     assert loose.status == "loaded"
     assert (loose.landed_rows, loose.rejected_rows, loose.loaded_rows) == (32, 16, 16)
     assert len(loose.reject_breakdown) == 12
     assert fact_sink.read_fact(spark, root).count() == 16
-    strict = pipeline.run_pipeline(spark, root, land, B.airports(spark), B.allowed_values(spark), reject_rate_threshold=0.05)
+    strict = end_to_end.run_end_to_end(spark, root, land, B.airports(spark), B.allowed_values(spark), reject_rate_threshold=0.05)
     assert strict.status == "blocked" and strict.reject_rate == 0.5
     assert fact_sink.read_fact(spark, root).count() == 16
-    marts_now = pub.current_versions(spark, root, pipeline.MART_GROUP)
-    assert sorted(marts_now) == sorted(pipeline.build_marts(fact_sink.read_fact(spark, root)))
+    marts_now = pub.current_versions(spark, root, end_to_end.MART_GROUP)
+    assert sorted(marts_now) == sorted(end_to_end.build_marts(fact_sink.read_fact(spark, root)))
 
 
 def test_csv_files_are_numbered_in_file_order_across_splits(spark, scratch_dir):
@@ -208,3 +208,28 @@ def test_csv_files_are_numbered_in_file_order_across_splits(spark, scratch_dir):
     landed = extracts.csv_landing(extract_lines(spark, folder)).orderBy("raw_row_num").collect()
     assert len(landed) == 3000 and landed[-1]["days_before_departure"] == "2999"
     assert {r["batch_id"] for r in landed} == {"fares_test_001"}
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    from compare import normalized
+    from tarmac.operators import rules, staging
+
+    rows = [{}] * 4 + [{"base_fare_bdt": "x"}, {"travel_class": "Steerage"}, {"aircraft_type": "Other"}] * 3
+    land = B.landing(spark, rows)
+    for build in (
+        lambda df: rules.quarantine(df, B.airports(spark), B.allowed_values(spark)),
+        lambda df: staging.build_staging(df, B.airports(spark), B.allowed_values(spark)),
+    ):
+        one = normalized([tuple(r) for r in build(land.coalesce(1)).collect()])
+        many = normalized([tuple(r) for r in build(land.repartition(7)).collect()])
+        assert one == many
+
+
+def test_a_second_identical_run_changes_nothing(spark, scratch_dir):
+    land = B.landing(spark, _fixture_rows())
+    root = os.path.join(scratch_dir, "warehouse")
+    first = end_to_end.run_end_to_end(spark, root, land, B.airports(spark), B.allowed_values(spark), reject_rate_threshold=0.6)
+    fact_once = sorted(tuple(r) for r in fact_sink.read_fact(spark, root).collect())
+    second = end_to_end.run_end_to_end(spark, root, land, B.airports(spark), B.allowed_values(spark), reject_rate_threshold=0.6)
+    assert first == second
+    assert sorted(tuple(r) for r in fact_sink.read_fact(spark, root).collect()) == fact_once
