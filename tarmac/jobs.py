@@ -209,8 +209,16 @@ def approx_kpi_popular_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """The six fact and mart population checks over all staged records."""
-    fact = _fact(_tables(spark, folder))
+    """The six fact and mart population checks over all staged records.
+
+    The fact is written once (as a load would) and every mart and count reads
+    the written table, so staging is derived once, not once per mart.
+    """
+    t = _tables(spark, folder)
+    root = pub.new_run_dir(spark, "kpi_reconciliation")
+    staged = staging.build_staging(t.landing, t.airports, t.allowed_values)
+    pub.publish(spark, root, {"fct_flights": staged}, group="fact")
+    fact = pub.read_published(spark, root, "fact", "fct_flights")
     return gates.kpi_reconciliation(
         fact,
         fact.agg(F.count(F.lit(1)).alias("expected")),
