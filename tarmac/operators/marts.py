@@ -19,18 +19,6 @@ from pyspark.sql import functions as F
 from tarmac import settings
 from tarmac.functions.exact import round_quotient
 
-MART_FARE_BY_AIRLINE = [
-    "airline",
-    "bookings",
-    "avg_total_fare_bdt",
-    "min_total_fare_bdt",
-    "max_total_fare_bdt",
-    "avg_base_fare_bdt",
-    "avg_tax_bdt",
-    "discrepancy_row_count",
-]
-MART_SEASONAL = ["seasonality", "is_peak_season", "bookings", "avg_total_fare_bdt", "vs_regular_pct"]
-MART_BOOKINGS = ["airline", "bookings", "share_pct", "routes_served", "total_fare_bdt"]
 MART_ROUTES = [
     "rank_position",
     "source_code",

@@ -88,15 +88,6 @@ def prepare(records: DataFrame) -> DataFrame:
     )
 
 
-HELPER_COLUMNS = (
-    [f"_blank_{c}" for c in RECORD_COLUMNS]
-    + [f"_num_{c}" for c in NUMERIC_COLUMNS]
-    + [f"_val_{c}" for c in NUMERIC_COLUMNS]
-    + [f"_ts_{c}" for c in TIME_COLUMNS]
-    + ["_src", "_dst"]
-)
-
-
 @dataclass(frozen=True)
 class RecordRule:
     """One record rule: when it fires and what the reject record says."""

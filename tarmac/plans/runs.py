@@ -19,9 +19,6 @@ from tarmac.operators import gates, rules, staging
 from tarmac.schemas import RECORD_COLUMNS, ROW_KEY, STAGING_COLUMNS
 from tarmac.sources import extracts as ext
 
-RUN_STATUS = ["refused", "missing_file", "header_failed", "blocked", "failed_checks", "loaded"]
-
-
 def all_records(landing: DataFrame, extracts: DataFrame) -> DataFrame:
     """Every batch's records: landed batches as landed, extracts as parsed from their lines."""
     return landing.select(*ROW_KEY, *RECORD_COLUMNS).unionByName(ext.csv_landing(extracts))

@@ -11,7 +11,6 @@ failed load leaves the previous fact readable.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac.schemas import FACT_COLUMNS
 from tarmac.sinks import publish as pub
@@ -97,12 +96,3 @@ def load_fact(spark: SparkSession, root: str, staging: DataFrame) -> int:
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
     """The current fact table in contract order (audit column left out)."""
     return pub.read_published(spark, root, FACT_GROUP, FACT_TABLE).select(*FACT_COLUMNS)
-
-
-def flag_columns_as_boolean(df: DataFrame) -> DataFrame:
-    """Flags arriving as 0/1 integers (from a row store) become booleans."""
-    out = df
-    for c in ("has_fare_discrepancy", "is_peak_season"):
-        if dict(df.dtypes).get(c) not in (None, "boolean"):
-            out = out.withColumn(c, F.col(c).cast("int") == F.lit(1))
-    return out
