@@ -77,3 +77,21 @@ def quarantine_new_extracts_sql() -> str:
 
 
 QUARANTINE_NEW_EXTRACTS_SQL = quarantine_new_extracts_sql()
+
+
+# The lookups as loaded: trimmed (ASCII spaces), codes upper-cased, 0/1 flags
+# as booleans, a blank stop count as NULL.
+SEED_AIRPORTS_SQL = """
+SELECT upper(trim(airport_code, ' ')) AS airport_code, trim(airport_name, ' ') AS airport_name,
+       CASE trim(is_origin, ' ') WHEN '1' THEN true WHEN '0' THEN false END AS is_origin,
+       CASE trim(is_destination, ' ') WHEN '1' THEN true WHEN '0' THEN false END AS is_destination
+FROM airports"""
+
+SEED_ALLOWED_VALUES_SQL = r"""
+SELECT trim(field_name, ' ') AS field_name, trim(allowed_value, ' ') AS allowed_value,
+       CASE WHEN coalesce(regexp_full_match(nullif(trim(numeric_equivalent, ' '), ''), '[+-]?[0-9]+(\.[0-9]+)?'), false)
+                 AND try_cast(nullif(trim(numeric_equivalent, ' '), '') AS DECIMAL(38,10))
+                     = floor(try_cast(nullif(trim(numeric_equivalent, ' '), '') AS DECIMAL(38,10)))
+            THEN try_cast(try_cast(nullif(trim(numeric_equivalent, ' '), '') AS DECIMAL(38,10)) AS SMALLINT) END
+         AS numeric_equivalent
+FROM allowed_values"""

@@ -38,6 +38,10 @@ CASES = {
     "top_routes": (jobs.top_routes, S.TOP_ROUTES_SQL),
     "kpi_reconciliation": (jobs.kpi_reconciliation, S.KPI_RECONCILIATION_SQL),
     "discrepancy_trend": (jobs.discrepancy_trend, S.DISCREPANCY_TREND_SQL),
+    "seed_airports": (jobs.seed_airports, X.SEED_AIRPORTS_SQL),
+    "seed_allowed_values": (jobs.seed_allowed_values, X.SEED_ALLOWED_VALUES_SQL),
+    "fact_load": (jobs.fact_load, S.BUILD_STAGING_SQL),
+    "full_refresh_publish": (jobs.full_refresh_publish, S.BUILD_STAGING_SQL),
     "header_contract": (jobs.header_contract, X.HEADER_CONTRACT_SQL),
     "csv_landing": (jobs.csv_landing, X.CSV_LANDING_SQL),
     "row_lineage": (jobs.row_lineage, X.ROW_LINEAGE_SQL),
