@@ -36,27 +36,70 @@ def _fact(t: FareTables) -> DataFrame:
 # ------------------------------------------------------------------ rules
 
 
-def _rule_job(name: str):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        t = _tables(spark, folder)
-        return rules.apply_rule(t.landing, rules.rule_by_name(name), t.airports, t.allowed_values)
-
-    job.__name__ = name
-    job.__doc__ = f"Reject records of `{name}` over every landed batch."
-    return job
-
-
-rule_missing_required = _rule_job("rule_missing_required")
-rule_non_numeric_fare = _rule_job("rule_non_numeric_fare")
-rule_negative_fare = _rule_job("rule_negative_fare")
-rule_unparseable_date = _rule_job("rule_unparseable_date")
-rule_arrival_before_departure = _rule_job("rule_arrival_before_departure")
-rule_self_route = _rule_job("rule_self_route")
-rule_unknown_category = _rule_job("rule_unknown_category")
-rule_negative_lead_time = _rule_job("rule_negative_lead_time")
-rule_unknown_airport = _rule_job("rule_unknown_airport")
-rule_non_numeric_measure = _rule_job("rule_non_numeric_measure")
-rule_implausible_duration = _rule_job("rule_implausible_duration")
+def rule_missing_required(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject records of the missing required rule over every landed batch."""
+    t = _tables(spark, folder)
+    return rules.apply_rule(t.landing, rules.missing_required_rule(), t.airports, t.allowed_values)
+
+
+def rule_non_numeric_fare(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject records of the non numeric fare rule over every landed batch."""
+    t = _tables(spark, folder)
+    return rules.apply_rule(t.landing, rules.non_numeric_fare_rule(), t.airports, t.allowed_values)
+
+
+def rule_negative_fare(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject records of the negative fare rule over every landed batch."""
+    t = _tables(spark, folder)
+    return rules.apply_rule(t.landing, rules.negative_fare_rule(), t.airports, t.allowed_values)
+
+
+def rule_unparseable_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject records of the unparseable date rule over every landed batch."""
+    t = _tables(spark, folder)
+    return rules.apply_rule(t.landing, rules.unparseable_date_rule(), t.airports, t.allowed_values)
+
+
+def rule_arrival_before_departure(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject records of the arrival before departure rule over every landed batch."""
+    t = _tables(spark, folder)
+    return rules.apply_rule(t.landing, rules.arrival_before_departure_rule(), t.airports, t.allowed_values)
+
+
+def rule_self_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject records of the self route rule over every landed batch."""
+    t = _tables(spark, folder)
+    return rules.apply_rule(t.landing, rules.self_route_rule(), t.airports, t.allowed_values)
+
+
+def rule_unknown_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject records of the unknown category rule over every landed batch."""
+    t = _tables(spark, folder)
+    return rules.apply_rule(t.landing, rules.unknown_category_rule(), t.airports, t.allowed_values)
+
+
+def rule_negative_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject records of the negative lead time rule over every landed batch."""
+    t = _tables(spark, folder)
+    return rules.apply_rule(t.landing, rules.negative_lead_time_rule(), t.airports, t.allowed_values)
+
+
+def rule_unknown_airport(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject records of the unknown airport rule over every landed batch."""
+    t = _tables(spark, folder)
+    return rules.apply_rule(t.landing, rules.unknown_airport_rule(), t.airports, t.allowed_values)
+
+
+def rule_non_numeric_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject records of the non numeric measure rule over every landed batch."""
+    t = _tables(spark, folder)
+    return rules.apply_rule(t.landing, rules.non_numeric_measure_rule(), t.airports, t.allowed_values)
+
+
+def rule_implausible_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Reject records of the implausible duration rule over every landed batch."""
+    t = _tables(spark, folder)
+    return rules.apply_rule(t.landing, rules.implausible_duration_rule(settings.MAX_DURATION_HRS), t.airports, t.allowed_values)
 
 
 def rule_duplicate_row(spark: SparkSession, folder: str) -> DataFrame:

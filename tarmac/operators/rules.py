@@ -104,7 +104,7 @@ def _below_zero(c: str) -> Column:
     return F.coalesce(value(c) < 0, F.lit(False))
 
 
-def _missing_required() -> RecordRule:
+def missing_required_rule() -> RecordRule:
     return RecordRule(
         "rule_missing_required",
         "MISSING_REQUIRED",
@@ -121,7 +121,7 @@ def _all_fares_numeric() -> Column:
     return numeric("base_fare_bdt") & numeric("tax_surcharge_bdt") & numeric("total_fare_bdt")
 
 
-def _non_numeric_fare() -> RecordRule:
+def non_numeric_fare_rule() -> RecordRule:
     return RecordRule(
         "rule_non_numeric_fare",
         "NON_NUMERIC_FARE",
@@ -131,7 +131,7 @@ def _non_numeric_fare() -> RecordRule:
     )
 
 
-def _negative_fare() -> RecordRule:
+def negative_fare_rule() -> RecordRule:
     return RecordRule(
         "rule_negative_fare",
         "NEGATIVE_FARE",
@@ -146,7 +146,7 @@ def _negative_fare() -> RecordRule:
     )
 
 
-def _unparseable_date() -> RecordRule:
+def unparseable_date_rule() -> RecordRule:
     return RecordRule(
         "rule_unparseable_date",
         "UNPARSEABLE_DATE",
@@ -159,7 +159,7 @@ def _unparseable_date() -> RecordRule:
     )
 
 
-def _arrival_before_departure() -> RecordRule:
+def arrival_before_departure_rule() -> RecordRule:
     return RecordRule(
         "rule_arrival_before_departure",
         "ARRIVAL_BEFORE_DEPARTURE",
@@ -169,7 +169,7 @@ def _arrival_before_departure() -> RecordRule:
     )
 
 
-def _self_route() -> RecordRule:
+def self_route_rule() -> RecordRule:
     return RecordRule(
         "rule_self_route",
         "SELF_ROUTE",
@@ -179,7 +179,7 @@ def _self_route() -> RecordRule:
     )
 
 
-def _unknown_category() -> RecordRule:
+def unknown_category_rule() -> RecordRule:
     return RecordRule(
         "rule_unknown_category",
         "UNKNOWN_CATEGORY",
@@ -192,7 +192,7 @@ def _unknown_category() -> RecordRule:
     )
 
 
-def _negative_lead_time() -> RecordRule:
+def negative_lead_time_rule() -> RecordRule:
     return RecordRule(
         "rule_negative_lead_time",
         "NEGATIVE_LEAD_TIME",
@@ -202,7 +202,7 @@ def _negative_lead_time() -> RecordRule:
     )
 
 
-def _unknown_airport() -> RecordRule:
+def unknown_airport_rule() -> RecordRule:
     return RecordRule(
         "rule_unknown_airport",
         "UNKNOWN_AIRPORT",
@@ -219,7 +219,7 @@ def _unknown_airport() -> RecordRule:
     )
 
 
-def _non_numeric_measure() -> RecordRule:
+def non_numeric_measure_rule() -> RecordRule:
     cols = ["duration_hrs", "days_before_departure"]
     return RecordRule(
         "rule_non_numeric_measure",
@@ -230,7 +230,7 @@ def _non_numeric_measure() -> RecordRule:
     )
 
 
-def _implausible_duration(max_duration_hrs: float) -> RecordRule:
+def implausible_duration_rule(max_duration_hrs: float) -> RecordRule:
     bound = float(max_duration_hrs)
 
     def fires() -> Column:
@@ -251,27 +251,20 @@ def _implausible_duration(max_duration_hrs: float) -> RecordRule:
 def row_rules(max_duration_hrs: float = settings.MAX_DURATION_HRS) -> list[RecordRule]:
     """The eleven rules that judge a record on its own, in reporting order."""
     return [
-        _missing_required(),
-        _non_numeric_fare(),
-        _negative_fare(),
-        _unparseable_date(),
-        _arrival_before_departure(),
-        _self_route(),
-        _unknown_category(),
-        _negative_lead_time(),
-        _unknown_airport(),
-        _non_numeric_measure(),
-        _implausible_duration(max_duration_hrs),
+        missing_required_rule(),
+        non_numeric_fare_rule(),
+        negative_fare_rule(),
+        unparseable_date_rule(),
+        arrival_before_departure_rule(),
+        self_route_rule(),
+        unknown_category_rule(),
+        negative_lead_time_rule(),
+        unknown_airport_rule(),
+        non_numeric_measure_rule(),
+        implausible_duration_rule(max_duration_hrs),
     ]
 
 
-def rule_by_name(name: str, max_duration_hrs: float = settings.MAX_DURATION_HRS) -> RecordRule:
-    for rule in row_rules(max_duration_hrs):
-        if rule.name == name:
-            return rule
-    raise KeyError(name)
-
-
 def with_lookup_flags(
     records: DataFrame,
     airports: DataFrame,

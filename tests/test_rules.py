@@ -134,7 +134,8 @@ def test_measures(spark):
 
 
 def test_blank_means_ascii_spaces_only(spark):
-    found = rejects(spark, [{"airline": "   "}, {"airline": " "}])
+    # Three ASCII spaces are blank; a lone no-break space is a value.
+    found = rejects(spark, [{"airline": "   "}, {"airline": "\u00a0"}])
     assert codes(found, 1) == ["MISSING_REQUIRED"]
     assert codes(found, 2) == []
 
@@ -142,5 +143,5 @@ def test_blank_means_ascii_spaces_only(spark):
 def test_single_rule_matches_quarantine_share(spark):
     rows = [{"base_fare_bdt": "x"}, {}, {"travel_class": "Steerage"}]
     land = B.landing(spark, rows)
-    one = rules.apply_rule(land, rules.rule_by_name("rule_non_numeric_fare"), B.airports(spark), B.allowed_values(spark))
+    one = rules.apply_rule(land, rules.non_numeric_fare_rule(), B.airports(spark), B.allowed_values(spark))
     assert [r["raw_row_num"] for r in one.collect()] == [1]
