@@ -80,15 +80,18 @@ def reject_rate_gate(
         F.col("landed_rows").alias("ingested_rows"),
         "rejected_rows",
         F.round(rate, 6).alias("reject_rate"),
-        (F.col("rejected_rows").cast("decimal(38,0)") <= F.col("landed_rows").cast("decimal(38,0)") * F.lit(
-            _exact_threshold(threshold)
-        )).alias("passed"),
+        # Tight types keep the product exact (decimal(32,10)), so no side of the
+        # comparison is rescaled.
+        (
+            F.col("rejected_rows").cast("decimal(20,0)")
+            <= F.col("landed_rows").cast("decimal(20,0)") * _exact_threshold(threshold)
+        ).alias("passed"),
     )
 
 
 def _exact_threshold(threshold: float):
     """The threshold as an exact decimal literal, so `rejected <= threshold·ingested` has no float error."""
-    return F.lit(str(Decimal(str(threshold)))).cast("decimal(20,10)")
+    return F.lit(str(Decimal(str(threshold)))).cast("decimal(11,10)")
 
 
 def evaluate_reject_rate(ingested: int, rejected: int, threshold: float) -> float:

@@ -233,3 +233,18 @@ def test_a_second_identical_run_changes_nothing(spark, scratch_dir):
     second = end_to_end.run_end_to_end(spark, root, land, B.airports(spark), B.allowed_values(spark), reject_rate_threshold=0.6)
     assert first == second
     assert sorted(tuple(r) for r in fact_sink.read_fact(spark, root).collect()) == fact_once
+
+
+def test_rate_gate_decides_on_the_unrounded_rate(spark):
+    # 1 of 20 rows rejected is exactly 0.05 and passes; 2 of 39 (0.0513) fails.
+    def row(batch, i, bad):
+        return {"_batch": batch, "_row": i, "days_before_departure": str(i), "base_fare_bdt": "x" if bad else "1000"}
+
+    rows = [row("edge", i, i == 1) for i in range(1, 21)] + [row("over", i, i <= 2) for i in range(1, 40)]
+    land = B.landing(spark, rows)
+    from tarmac.operators import rules
+
+    rej = rules.quarantine(land, B.airports(spark), B.allowed_values(spark))
+    out = {r["batch_id"]: r for r in gates.reject_rate_gate(land, rej, 0.05).collect()}
+    assert out["edge"]["passed"] and out["edge"]["reject_rate"] == 0.05
+    assert not out["over"]["passed"]
