@@ -22,7 +22,8 @@ PIECE_MODEL = "piece_bpe_32k.model"
 WORD_PIECES = "byte_bpe_50k.tiktoken"
 
 
-def _vocabulary(folder: str | None, name: str) -> str:
+def vocabulary_path(folder: str | None, name: str) -> str:
+    """A vocabulary file in `folder`, or in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
@@ -71,7 +72,7 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Piece ids of every document and the text that they decode to, as digests."""
-    model = piece_encoding.read_model(spark, _vocabulary(tokenizers, PIECE_MODEL))
+    model = piece_encoding.read_model(spark, vocabulary_path(tokenizers, PIECE_MODEL))
     return piece_encoding.encoding_digests(read_table(spark, folder, "documents"), model)
 
 
@@ -82,5 +83,5 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """How many greedy word pieces every document has."""
-    vocabulary = token_counts.read_vocabulary(spark, _vocabulary(tokenizers, WORD_PIECES))
+    vocabulary = token_counts.readvocabulary_path(spark, vocabulary_path(tokenizers, WORD_PIECES))
     return token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary)

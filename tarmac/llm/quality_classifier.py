@@ -2,25 +2,26 @@
 
 One classifier sees a document's words, the other what a page record tells
 without them: source, language and layout numbers. Both start from labelled
-documents. In each round they score a pool of unlabelled ones, and each passes
+documents. In each round they judge a pool of unlabelled ones, and each passes
 its confident answers to the other as labels. At the end both are calibrated on
 labelled documents that neither has learned from, and their evidence is added
 up, as for two views that are independent given the answer.
+
+Both are logistic regressions over hashed yes-or-no features. They learn on the
+driver from a sample of bounded size and score all documents in parallel.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher, HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.shared import written
+from tarmac.llm.shared import map_rows
 
 MAX_LABELLED = 20_000
 MAX_POOL = 5_000
@@ -28,76 +29,103 @@ ROUNDS = 2
 CONFIDENCE = 0.97
 MIN_QUALITY = 0.5
 
-WORD_FEATURES = 1 << 17
-PAGE_FEATURES = 1 << 10
-VIEWS = ("words", "page")
-_LAYOUT = ("length", "line_length", "word_length", "capitals", "signs", "distinct_words")
+FEATURES = 1 << 17
+_FIRST_PASSES = 5
+_PENALTY = 1e-5
+_CAPITALS = bytes(range(0x41, 0x5B))
+_SIGNS = bytes(range(0x21, 0x30)) + bytes(range(0x3A, 0x41)) + bytes(range(0x5B, 0x61)) + bytes(range(0x7B, 0x7F))
 
 
-@dataclass(frozen=True)
-class QualityModel:
-    """A classifier for each view, its calibration (slope, intercept) and the log-odds of a good document."""
+def word_features(text: bytes) -> list[int]:
+    """One feature for each distinct word as it stands."""
+    return [crc32(word) % FEATURES for word in {*text.split(), b""}]
 
-    views: dict[str, LogisticRegressionModel]
-    calibration: dict[str, tuple[float, float]]
-    prior: float
 
+def page_features(text: bytes, source: str | None, lang: str | None) -> list[int]:
+    """Source, language and rough layout numbers."""
+    words, size = text.split(), max(1, len(text))
+    share = lambda signs: (size - len(text.translate(None, signs))) / size
+    facts = {
+        "source": source, "lang": lang, "length": int(2 * math.log2(size)), "line": int(2 * math.log2(size / (1 + text.count(b"\n")))),
+        "word": int(4 * math.log2(size / max(1, len(words)))), "capitals": int(25 * share(_CAPITALS)), "signs": int(25 * share(_SIGNS)),
+        "distinct": int(10 * len(set(words)) / max(1, len(words))),
+    }
+    return [crc32(f"{name}={value}".encode()) % FEATURES for name, value in facts.items()]
 
-def _features(docs: DataFrame, text: str, source: str, lang: str, keep: list[str | Column]) -> DataFrame:
-    """`words` and `page` feature vectors of every row, beside the columns to keep."""
-    content = F.coalesce(F.col(text), F.lit(""))
-    split = docs.select(
-        *keep, content.alias("t_"), F.split(content, "[ \n\t]+").alias("w_"),
-        F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source_"), F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang_"),
-    )
-    chars, n_words = F.greatest(F.length("t_"), F.lit(1)), F.size("w_")
-    share = lambda pattern: 1 - F.length(F.regexp_replace("t_", pattern, "")) / chars
-    layout = split.withColumns({
-        "length": F.log1p(F.length("t_")), "line_length": F.log(chars / F.size(F.split("t_", "\n"))), "word_length": F.log(chars / n_words),
-        "capitals": share(r"\p{Lu}+"), "signs": share(r"[!-/:-@\[-`{-~]+"), "distinct_words": F.size(F.array_distinct("w_")) / n_words,
-    })
-    hashed = HashingTF(inputCol="w_", outputCol="words", numFeatures=WORD_FEATURES, binary=True).transform(layout)
-    page = FeatureHasher(inputCols=["source_", "lang_", *_LAYOUT], outputCol="page", numFeatures=PAGE_FEATURES)
-    return page.transform(hashed).drop("t_", "w_", "source_", "lang_", *_LAYOUT)
 
+@dataclass
+class View:
+    """A linear classifier, with the slope and intercept that calibrate its margins.
 
-def _log_odds(chance: float) -> float:
-    return math.log(chance / (1 - chance))
+    `seen` holds how far each weight has been moved, for learning on.
+    """
 
+    weights: np.ndarray
+    seen: np.ndarray
+    slope: float = 1.0
+    intercept: float = 0.0
+
+    def margin(self, features: np.ndarray | list[int]) -> float:
+        return float(self.weights[features].sum()) / math.sqrt(len(features))
 
-def _sample(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """About `most` rows, chosen by a hash of the key; all if there are fewer."""
-    share = min(1.0, most / max(1, rows.count()))
-    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1_000_000)) < share * 1_000_000)
 
+@dataclass(frozen=True)
+class QualityModel:
+    """Both views and the log-odds of a good document."""
 
-def _fit(rows: DataFrame, view: str) -> LogisticRegressionModel:
-    return LogisticRegression(featuresCol=view, labelCol="good", maxIter=25, regParam=0.002, predictionCol="", probabilityCol="", rawPredictionCol="margin").fit(rows)
+    words: View
+    page: View
+    prior: float
 
+    def chance(self, text: bytes, source: str | None, lang: str | None) -> float:
+        evidence = -self.prior
+        for view, features in ((self.words, word_features(text)), (self.page, page_features(text, source, lang))):
+            evidence += view.slope * view.margin(features) + view.intercept
+        return 1 / (1 + math.exp(-max(-500.0, min(500.0, evidence))))
 
-def _margins(rows: DataFrame, views: dict[str, LogisticRegressionModel]) -> DataFrame:
-    for view, model in views.items():
-        rows = model.setRawPredictionCol("raw_").transform(rows).withColumn(f"{view}_margin", vector_to_array("raw_")[1]).drop("raw_", view)
-    return rows
 
+def _log_odds(chance: float) -> float:
+    return math.log(chance / (1 - chance))
 
-def _calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept that turn margins into log-odds, by Newton's method.
 
-    A few imagined answers on either side keep the slope finite where the
-    margins tell all documents apart.
+def _fit(rows: list[np.ndarray], good: np.ndarray, passes: int, start: View | None = None) -> View:
+    """Logistic regression by one-by-one steps that shrink for frequent features."""
+    weights = start.weights.copy() if start else np.zeros(FEATURES, np.float32)
+    seen = start.seen.copy() if start else np.full(FEATURES, 1e-6, np.float32)
+    order = np.random.default_rng(passes)
+    for _ in range(passes):
+        for i in order.permutation(len(rows)):
+            features = rows[i]
+            own = weights[features]
+            scale = 1 / math.sqrt(len(features))
+            margin = max(-30.0, min(30.0, float(own.sum()) * scale))
+            step = (1 / (1 + math.exp(-margin)) - float(good[i])) * scale + _PENALTY * own
+            size = seen[features] + step * step
+            seen[features] = size
+            weights[features] = own - 0.3 * step / np.sqrt(size)
+    return View(weights, seen)
+
+
+def _calibrate(view: View, margins: np.ndarray, good: np.ndarray) -> None:
+    """Fit slope and intercept so that margins become log-odds, by Newton's method.
+
+    Answers are taken as slightly unsure, which keeps the slope finite where
+    the margins tell all documents apart.
     """
     x = np.column_stack([margins, np.ones(len(margins))])
     target = np.where(good, (good.sum() + 1) / (good.sum() + 2), 1 / ((~good).sum() + 2))
-    weights = np.array([1.0, 0.0])
+    fit = np.array([1.0, 0.0])
     for _ in range(50):
-        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (x * (chance * (1 - chance))[:, None]) + 1e-3 * np.eye(2)
-        step = np.linalg.solve(slope, x.T @ (target - chance) - 1e-3 * weights)
-        weights = weights + np.clip(step, -1, 1)
-        if abs(step).max() < 1e-6:
-            break
-    return float(weights[0]), float(weights[1])
+        chance = 1 / (1 + np.exp(-np.clip(x @ fit, -30, 30)))
+        curvature = x.T @ (x * (chance * (1 - chance))[:, None]) + 1e-3 * np.eye(2)
+        fit = fit + np.clip(np.linalg.solve(curvature, x.T @ (target - chance) - 1e-3 * fit), -1, 1)
+    view.slope, view.intercept = map(float, fit)
+
+
+def _sample(rows: DataFrame, most: int) -> DataFrame:
+    """About `most` rows, chosen by a hash of `id`; all if there are fewer."""
+    share = min(1.0, most / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), "id"), F.lit(1_000_000)) < share * 1_000_000)
 
 
 def train(
@@ -108,32 +136,38 @@ def train(
 
     Uses about `max_labelled` labelled and `max_pool` unlabelled documents. A
     fifth of the labelled ones is kept for calibration. Rows with null labels
-    are left out. Returns None if the labels don't hold both answers.
+    or ids are left out; a document labelled twice is good only if both say so.
+    Returns None if the labels don't hold both answers.
     """
-    known = labels.select(F.col(doc_id).alias("id"), F.expr(good).cast("double").alias("good")).where("id IS NOT NULL AND good IS NOT NULL").groupBy("id").agg(F.min("good").alias("good"))
-    asked = _sample(known, "id", max_labelled)
-    ids = docs.select(F.col(doc_id).alias("id"))
-    pool = _sample(ids.join(known, "id", "left_anti"), "id", max_pool).withColumn("good", F.lit(None).cast("double"))
-    chosen = docs.withColumnRenamed(doc_id, "id").select("id", text, source, lang).join(asked.unionByName(pool), "id")
-    rows = written(_features(chosen, text, source, lang, ["id", "good"]).withColumn("fold", F.pmod(F.xxhash64(F.lit("fold"), "id"), F.lit(5))), "quality-features")
-    labelled, pool = rows.where("good IS NOT NULL AND fold > 0"), rows.where("good IS NULL")
-    if {r[0] for r in labelled.select("good").distinct().collect()} != {0.0, 1.0}:
+    known = (
+        labels.select(F.col(doc_id).alias("id"), F.expr(good).cast("int").alias("good")).where("id IS NOT NULL AND good IS NOT NULL")
+        .groupBy("id").agg(F.min("good").alias("good"))
+    )
+    pool = docs.select(F.col(doc_id).alias("id")).where("id IS NOT NULL").join(known, "id", "left_anti")
+    chosen = _sample(known, max_labelled).unionByName(_sample(pool, max_pool).withColumn("good", F.lit(-1)))
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"), F.col(source).cast("string").alias("source"), F.col(lang).cast("string").alias("lang"))
+    features = map_rows(
+        texts.join(chosen, "id").select("text", "source", "lang", "good", F.xxhash64("id").alias("place")),
+        "place long, good int, words array<int>, page array<int>", lambda: lambda t, s, l, g, p: (p, g, word_features(t or b""), page_features(t or b"", s, l)),
+    ).toArrow().sort_by("place")
+    answers = features["good"].to_numpy()
+    views = {name: [row.values.to_numpy() for row in features[name]] for name in ("words", "page")}
+    held_out = (answers >= 0) & (np.arange(len(answers)) % 5 == 0)
+    labelled, unlabelled = np.flatnonzero((answers >= 0) & ~held_out), np.flatnonzero(answers < 0)
+    if len(set(answers[labelled])) < 2 or len(set(answers[held_out])) < 2:
         return None
-    lessons = {view: labelled.select("good", view) for view in VIEWS}
-    views = {view: _fit(lessons[view], view) for view in VIEWS}
-    sure = _log_odds(confidence)
+    pick = lambda name, at: [views[name][i] for i in at]
+    models = {name: _fit(pick(name, labelled), answers[labelled], _FIRST_PASSES) for name in views}
     for _ in range(rounds):
-        answers = _margins(pool.withColumnsRenamed({view: f"{view}_kept" for view in VIEWS}).select("*", *[F.col(f"{view}_kept").alias(view) for view in VIEWS]), views)
-        for view, other in (VIEWS, VIEWS[::-1]):
-            answer = answers.where(F.abs(f"{other}_margin") > sure).select((F.col(f"{other}_margin") > 0).cast("double").alias("good"), F.col(f"{view}_kept").alias(view))
-            lessons[view] = labelled.select("good", view).unionByName(answer)
-        views = {view: _fit(lessons[view], view) for view in VIEWS}
-    held_out = rows.where("good IS NOT NULL AND fold = 0")
-    if held_out.select("good").distinct().count() < 2:
-        held_out = rows.where("good IS NOT NULL")
-    scored = np.array([tuple(r) for r in _margins(held_out, views).select("good", *[f"{view}_margin" for view in VIEWS]).collect()])
-    good = scored[:, 0] == 1
-    return QualityModel(views, {view: _calibrate(scored[:, i], good) for i, view in enumerate(VIEWS, 1)}, _log_odds((good.sum() + 1) / (len(good) + 2)))
+        margins = {name: np.array([model.margin(row) for row in pick(name, unlabelled)]) for name, model in models.items()}
+        for name, other in (("words", "page"), ("page", "words")):
+            sure = abs(margins[other]) > _log_odds(confidence)
+            at = np.concatenate([labelled, unlabelled[sure]])
+            models[name] = _fit(pick(name, at), np.concatenate([answers[labelled], margins[other][sure] > 0]), 1, models[name])
+    checked = answers[held_out] == 1
+    for name, model in models.items():
+        _calibrate(model, np.array([model.margin(row) for row in pick(name, np.flatnonzero(held_out))]), checked)
+    return QualityModel(models["words"], models["page"], _log_odds((checked.sum() + 1) / (len(checked) + 2)))
 
 
 def score(
@@ -142,13 +176,16 @@ def score(
     """Add `quality_score` (0 to 1) and `accepted` to every row of `docs`.
 
     Without a model all documents are accepted with a score of 1. Null values
-    count as empty ones, and an empty text gets the score of its features.
-    Columns of these names are replaced; all rows are kept.
+    count as values of their own, a null text as an empty one. Columns of these
+    names are replaced; all rows are kept.
     """
     kept = docs.drop("quality_score", "accepted")
     if model is None:
         return kept.select("*", F.lit(1.0).alias("quality_score"), F.lit(True).alias("accepted"))
-    scored = _margins(_features(kept, text, source, lang, [F.struct(*kept.columns).alias("document")]), model.views)
-    evidence = sum((F.col(f"{view}_margin") * slope + intercept for view, (slope, intercept) in model.calibration.items()), F.lit(0.0))
-    chance = 1 / (1 + F.exp(-(evidence - model.prior * (len(VIEWS) - 1))))
-    return scored.select("document", chance.alias("quality_score")).select("document.*", "quality_score", (F.col("quality_score") >= min_quality).alias("accepted"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    rows = kept.select(F.col(text).cast("binary"), F.col(source).cast("string"), F.col(lang).cast("string"), F.struct(*kept.columns).alias("document"))
+    scored = map_rows(
+        rows, f"document {rows.schema['document'].dataType.simpleString()}, quality_score double",
+        lambda: lambda t, s, l, document: (document, shared.value.chance(t or b"", s, l)),
+    )
+    return scored.select("document.*", "quality_score", (F.col("quality_score") >= min_quality).alias("accepted"))

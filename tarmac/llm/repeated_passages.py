@@ -29,7 +29,7 @@ from collections.abc import Callable
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.shared import map_rows, written
@@ -193,6 +193,11 @@ def remove_repeated(docs: DataFrame, text: str = "text", length: int = LENGTH, t
     )
 
 
+def whole_characters(kept: str) -> Column:
+    """The binary column `kept` without the halves of characters that cuts left behind."""
+    return F.encode(F.regexp_replace(F.call_function("make_valid_utf8", F.col(kept).cast("string")), "\ufffd", ""), "UTF-8")
+
+
 def removal_report(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """`doc_id`, `n_bytes`, `n_removed`, `n_spans` and the digest of what is kept."""
     cut = remove_repeated(docs.select(doc_id, text), text)
