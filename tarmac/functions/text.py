@@ -14,9 +14,11 @@ from tarmac import settings
 
 # Working precision for parsed numbers: 10 integer and 10 fraction digits.
 DECIMAL_10 = "decimal(20,10)"
-# Wide precision used only for sign and range tests, so an oversized value is
-# still compared rather than turned into NULL.
-WIDE_DECIMAL_10 = "decimal(38,10)"
+# Fares for comparisons: 26 integer digits, with room for a sum and a difference.
+WIDE_DECIMAL_10 = "decimal(36,10)"
+# For values judged against small bounds: 30 fraction digits, and a numeric text
+# that doesn't fit has 9 or more integer digits.
+FINE_DECIMAL = "decimal(38,30)"
 
 
 def col(c: str | Column) -> Column:
@@ -46,6 +48,11 @@ def parse_decimal(c: str | Column, decimal_type: str = DECIMAL_10) -> Column:
     return F.when(is_numeric(c), col(c).try_cast(decimal_type))
 
 
+def is_negative(c: str | Column) -> Column:
+    """A numeric text below zero, however large or small: a minus sign and a digit other than 0."""
+    return is_numeric(c) & col(c).rlike("^-.*[1-9]")
+
+
 def parse_timestamp(c: str | Column) -> Column:
     """Zoneless timestamp of a `YYYY-MM-DD HH:MM:SS` text naming a real instant, else NULL.
 
@@ -58,8 +65,8 @@ def parse_timestamp(c: str | Column) -> Column:
 
 def whole_smallint(c: str | Column) -> Column:
     """A numeric text as a small integer when it is a whole number in range, else NULL."""
-    d = parse_decimal(c, WIDE_DECIMAL_10)
-    return F.when(d == F.floor(d), d.try_cast("smallint"))
+    whole = F.coalesce(col(c).rlike(r"^[+-]?[0-9]+([.]0+)?\z"), F.lit(False))
+    return F.when(whole, F.regexp_extract(col(c), "^[+-]?[0-9]+", 0).try_cast("smallint"))
 
 
 def json_payload(pairs: list[tuple[str, str]]) -> Column:

@@ -459,10 +459,11 @@ DISCREPANCY_TREND_SQL = _with_staging(
     """g AS (
   SELECT airline, strftime(departure_at, '%Y-%m') AS departure_month, CAST(count(*) AS BIGINT) AS bookings,
          CAST(count(*) FILTER (WHERE has_fare_discrepancy) AS BIGINT) AS flagged_rows,
-         sum(CAST(fare_variance_pct * 1000 AS HUGEINT)) FILTER (WHERE has_fare_discrepancy) AS pct_units
+         sum(CAST(fare_variance_pct * 1000 AS HUGEINT)) FILTER (WHERE has_fare_discrepancy) AS pct_units,
+         count(fare_variance_pct) FILTER (WHERE has_fare_discrepancy) AS pct_rows
   FROM stg GROUP BY 1, 2
 )""",
     f"""SELECT airline, departure_month, bookings, flagged_rows,
-  CASE WHEN flagged_rows > 0 THEN {scaled(rdiv('pct_units', 'flagged_rows'), 3, 8)} END AS avg_flagged_variance_pct
+  CASE WHEN pct_rows > 0 THEN {scaled(rdiv('pct_units', 'pct_rows'), 3, 8)} END AS avg_flagged_variance_pct
 FROM g""",
 )

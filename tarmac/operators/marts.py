@@ -202,13 +202,14 @@ def discrepancy_trend(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("bookings"),
         F.count_if(F.col("has_fare_discrepancy")).alias("flagged_rows"),
         F.sum(F.when(F.col("has_fare_discrepancy"), F.col("fare_variance_pct"))).alias("_pct_sum"),
+        F.count_if(F.col("has_fare_discrepancy") & F.col("fare_variance_pct").isNotNull()).alias("_pct_rows"),
     )
     return g.select(
         "airline",
         "departure_month",
         "bookings",
         F.col("flagged_rows").cast("long").alias("flagged_rows"),
-        round_quotient(F.col("_pct_sum") * F.lit(1000), F.col("flagged_rows") * F.lit(1000), 8, 3).alias(
+        round_quotient(F.col("_pct_sum") * F.lit(1000), F.col("_pct_rows") * F.lit(1000), 8, 3).alias(
             "avg_flagged_variance_pct"
         ),
     )

@@ -24,6 +24,7 @@ from tarmac.functions.text import (
     WIDE_DECIMAL_10,
     ascii_trim,
     is_blank,
+    is_negative,
     is_numeric,
     json_payload,
     labelled,
@@ -67,8 +68,8 @@ def numeric(c: str) -> Column:
     return F.col(f"_num_{c}")
 
 
-def value(c: str) -> Column:
-    return F.col(f"_val_{c}")
+def below_zero(c: str) -> Column:
+    return F.col(f"_neg_{c}")
 
 
 def moment(c: str) -> Column:
@@ -81,7 +82,7 @@ def prepare(records: DataFrame) -> DataFrame:
         "*",
         *[is_blank(c).alias(f"_blank_{c}") for c in RECORD_COLUMNS],
         *[is_numeric(c).alias(f"_num_{c}") for c in NUMERIC_COLUMNS],
-        *[parse_decimal(c, WIDE_DECIMAL_10).alias(f"_val_{c}") for c in NUMERIC_COLUMNS],
+        *[is_negative(c).alias(f"_neg_{c}") for c in NUMERIC_COLUMNS],
         *[parse_timestamp(c).alias(f"_ts_{c}") for c in TIME_COLUMNS],
         F.upper(ascii_trim("source_code")).alias("_src"),
         F.upper(ascii_trim("destination_code")).alias("_dst"),
@@ -100,10 +101,6 @@ class RecordRule:
     flags: tuple[str, ...] = ()
 
 
-def _below_zero(c: str) -> Column:
-    return F.coalesce(value(c) < 0, F.lit(False))
-
-
 def missing_required_rule() -> RecordRule:
     return RecordRule(
         "rule_missing_required",
@@ -136,7 +133,7 @@ def negative_fare_rule() -> RecordRule:
         "rule_negative_fare",
         "NEGATIVE_FARE",
         fires=lambda: _all_fares_numeric()
-        & (_below_zero("base_fare_bdt") | _below_zero("tax_surcharge_bdt") | _below_zero("total_fare_bdt")),
+        & (below_zero("base_fare_bdt") | below_zero("tax_surcharge_bdt") | below_zero("total_fare_bdt")),
         detail=lambda: F.concat(
             F.lit("base="), F.col("base_fare_bdt"),
             F.lit(" tax="), F.col("tax_surcharge_bdt"),
@@ -196,7 +193,7 @@ def negative_lead_time_rule() -> RecordRule:
     return RecordRule(
         "rule_negative_lead_time",
         "NEGATIVE_LEAD_TIME",
-        fires=lambda: _below_zero("days_before_departure"),
+        fires=lambda: below_zero("days_before_departure"),
         detail=lambda: labelled("days_before_departure", "days_before_departure"),
         payload=lambda: json_payload([("days_before_departure", "days_before_departure")]),
     )
@@ -234,8 +231,9 @@ def implausible_duration_rule(max_duration_hrs: float) -> RecordRule:
     bound = float(max_duration_hrs)
 
     def fires() -> Column:
-        d = value("duration_hrs")
-        return F.coalesce((d <= 0) | (d > F.lit(str(bound)).cast(WIDE_DECIMAL_10)), F.lit(False))
+        d = parse_decimal("duration_hrs", WIDE_DECIMAL_10)
+        # A numeric text that does not fit the type is far outside the range.
+        return numeric("duration_hrs") & F.coalesce((d <= 0) | (d > F.lit(str(bound)).cast(WIDE_DECIMAL_10)), F.lit(True))
 
     return RecordRule(
         "rule_implausible_duration",

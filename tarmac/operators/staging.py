@@ -21,6 +21,7 @@ from tarmac import settings
 from tarmac.functions.exact import round_quotient
 from tarmac.functions.text import (
     DECIMAL_10,
+    WIDE_DECIMAL_10,
     ascii_trim,
     parse_decimal,
     parse_timestamp,
@@ -84,7 +85,7 @@ def cast_measures() -> dict[str, Column]:
     return {
         "departure_at": parse_timestamp("departure_datetime"),
         "arrival_at": parse_timestamp("arrival_datetime"),
-        "duration_hrs": parse_decimal("duration_hrs").try_cast("decimal(8,4)"),
+        "duration_hrs": parse_decimal("duration_hrs", "decimal(8,4)"),
         "days_before_departure": whole_smallint("days_before_departure"),
     }
 
@@ -93,8 +94,12 @@ FARE_SOURCES = ["base_fare_bdt", "tax_surcharge_bdt", "total_fare_bdt"]
 
 
 def with_parsed_fares(records: DataFrame) -> DataFrame:
-    """Add each fare parsed once to 10 decimal places; the money columns read these."""
-    return records.select("*", *[parse_decimal(c, DECIMAL_10).alias(f"_fare_{c}") for c in FARE_SOURCES])
+    """Add each fare parsed to 10 decimal places, also at a wide type for comparisons."""
+    return records.select(
+        "*",
+        *[parse_decimal(c, DECIMAL_10).alias(f"_fare_{c}") for c in FARE_SOURCES],
+        *[parse_decimal(c, WIDE_DECIMAL_10).alias(f"_wide_{c}") for c in FARE_SOURCES],
+    )
 
 
 def _fare(c: str) -> Column:
@@ -136,10 +141,13 @@ def fare_discrepancy(tolerance: Decimal | str | float | Column = settings.FARE_T
         tol = F.lit(str(Decimal(str(tolerance)))).cast("decimal(38,10)")
     # Fares have 10 decimals, so scaling by 10^10 makes both sides whole numbers.
     ten10 = F.lit(10**10)
-    pct = F.when(s > 0, round_quotient((t - s) * ten10 * F.lit(100), s * ten10, 7, 3)).otherwise(
+    # The flag and the sign hold for fares of any size; only the percent may not fit.
+    wide_b, wide_x, wide_t = (F.col(f"_wide_{c}") for c in FARE_SOURCES)
+    wide_s = wide_b + wide_x
+    pct = F.when(wide_s > 0, round_quotient((t - s) * ten10 * F.lit(100), s * ten10, 7, 3)).otherwise(
         F.lit(0).cast("decimal(7,3)")
     )
-    return {"has_fare_discrepancy": F.abs(t - s) > tol, "fare_variance_pct": pct}
+    return {"has_fare_discrepancy": F.abs(wide_t - wide_s) > tol, "fare_variance_pct": pct}
 
 
 def peak_season(regular_label: str = settings.REGULAR_SEASON_LABEL) -> dict[str, Column]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac import settings
-from tarmac.functions.text import parse_decimal
+from tarmac.functions.text import FINE_DECIMAL, is_negative, is_numeric, parse_decimal
 from tarmac.operators import gates, rules, staging
 from tarmac.schemas import RECORD_COLUMNS, ROW_KEY, STAGING_COLUMNS
 from tarmac.sources import extracts as ext
@@ -40,9 +40,9 @@ def validate_run_requests(runs: DataFrame, landing: DataFrame, extracts: DataFra
     )
     tol_raw, thr_raw = F.col("fare_tolerance"), F.col("reject_rate_threshold")
     tol_val = parse_decimal(tol_raw, "decimal(20,10)")
-    thr_val = parse_decimal(thr_raw, "decimal(38,10)")
-    tol_ok = tol_raw.isNull() | F.coalesce(tol_val >= 0, F.lit(False))
-    thr_ok = thr_raw.isNull() | F.coalesce((thr_val >= 0) & (thr_val <= 1), F.lit(False))
+    thr_val = parse_decimal(thr_raw, FINE_DECIMAL)
+    tol_ok = tol_raw.isNull() | (is_numeric(tol_raw) & ~is_negative(tol_raw) & tol_val.isNotNull())
+    thr_ok = thr_raw.isNull() | (~is_negative(thr_raw) & F.coalesce(thr_val <= 1, F.lit(False)))
     default_tol = F.lit(str(settings.FARE_TOLERANCE)).cast("decimal(20,10)")
     joined = runs.join(known, "batch_id", "left")
     return joined.select(

@@ -145,3 +145,22 @@ def test_single_rule_matches_quarantine_share(spark):
     land = B.landing(spark, rows)
     one = rules.apply_rule(land, rules.non_numeric_fare_rule(), B.airports(spark), B.allowed_values(spark))
     assert [r["raw_row_num"] for r in one.collect()] == [1]
+
+
+def test_numbers_are_judged_at_any_size(spark):
+    from tarmac.operators import staging
+
+    huge = "9" * 30
+    rows = [
+        {"base_fare_bdt": "-" + huge}, {"base_fare_bdt": "-0.00000000004"}, {"days_before_departure": "-" + huge}, {"duration_hrs": huge},
+        {"duration_hrs": "-" + huge}, {"duration_hrs": "2.00004999999999", "days_before_departure": "10.00000000001"},
+        {"base_fare_bdt": "12345678901", "tax_surcharge_bdt": "1", "total_fare_bdt": "5"},
+    ]
+    land = B.landing(spark, [{"_row": i, **r} for i, r in enumerate(rows)])
+    found = {(r["raw_row_num"], r["reason_code"]) for r in rules.quarantine(land, B.airports(spark), B.allowed_values(spark)).collect()}
+    assert found == {
+        (0, "NEGATIVE_FARE"), (1, "NEGATIVE_FARE"), (2, "NEGATIVE_LEAD_TIME"), (3, "IMPLAUSIBLE_DURATION"), (4, "IMPLAUSIBLE_DURATION")
+    }
+    staged = {r["raw_row_num"]: r for r in staging.stage(land, B.allowed_values(spark)).collect()}
+    assert str(staged[5]["duration_hrs"]) == "2.0000" and staged[5]["days_before_departure"] is None
+    assert staged[6]["has_fare_discrepancy"] is True
