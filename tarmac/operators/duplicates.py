@@ -30,12 +30,12 @@ _GROUP = "_copy_group"
 
 
 def copy_key() -> Column:
-    """One non-null, exact key per set of identical records.
+    """One non-null key of 32 bytes per set of identical records.
 
-    The 17 raw values as a JSON array: NULL stays apart from '', nothing is
-    hashed, so two records share a key exactly when all 17 values are equal.
+    The SHA-256 digest of the 17 raw values as a JSON array, in which NULL
+    stays apart from ''. Only the digest moves between machines, not the values.
     """
-    return F.to_json(F.array(*[F.col(c) for c in RECORD_COLUMNS]))
+    return F.unhex(F.sha2(F.to_json(F.array(*[F.col(c) for c in RECORD_COLUMNS])), 256))
 
 
 def later_copies(landing: DataFrame) -> DataFrame:
