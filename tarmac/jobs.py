@@ -252,24 +252,17 @@ def approx_kpi_popular_routes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """The six fact and mart population checks over all staged records.
+    """The six fact and mart population checks against the rows staged; raises if one fails.
 
-    The fact is written once (as a load would) and every mart and count reads
-    the written table, so staging is derived once, not once per mart.
+    Staging is written, loaded into the fact and counted on its own, so a fact
+    that lost rows on the way is found. Runs the writes when called.
     """
     t = _tables(spark, folder)
     root = pub.new_run_dir(spark, "kpi_reconciliation")
-    staged = staging.build_staging(t.landing, t.airports, t.allowed_values)
-    pub.publish(spark, root, {"fct_flights": staged}, group="fact")
-    fact = pub.read_published(spark, root, "fact", "fct_flights")
-    return gates.kpi_reconciliation(
-        fact,
-        fact.agg(F.count(F.lit(1)).alias("expected")),
-        marts.kpi_fare_by_airline(fact),
-        marts.kpi_seasonal_variation(fact),
-        marts.kpi_bookings_by_airline(fact),
-        marts.kpi_popular_routes(fact),
-    )
+    pub.publish(spark, root, {"stg_flights": staging.build_staging(t.landing, t.airports, t.allowed_values)}, group="staging")
+    staged = pub.read_published(spark, root, "staging", "stg_flights")
+    fact_sink.load_fact(spark, root, staged)
+    return end_to_end.publish_marts(spark, root, fact_sink.read_fact(spark, root), staged.count())
 
 
 # ------------------------------------------------------------------ extracts
@@ -379,13 +372,11 @@ def fact_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The replayed fact's columns checked against the 25-column fact contract."""
+    """The columns of the loaded fact table, as stored, against the 25-column contract."""
     t = _tables(spark, folder)
-    records, rejects = landed_records(spark, t)
-    fact = runs.replay_fare_runs(
-        t.runs, t.landing, t.extracts, t.airports, t.allowed_values, records=records, rejects=rejects
-    ).drop("run_id")
-    return fact_sink.schema_drift(spark, fact.columns)
+    root = pub.new_run_dir(spark, "schema_drift")
+    fact_sink.load_fact(spark, root, staging.build_staging(t.landing, t.airports, t.allowed_values))
+    return fact_sink.schema_drift(spark, fact_sink.live_fact_columns(spark, root))
 
 
 def full_refresh_publish(spark: SparkSession, folder: str) -> DataFrame:
@@ -435,7 +426,7 @@ ORDER BY f.bookings DESC, f.airline
 def adhoc_sql_over_marts(spark: SparkSession, folder: str, query: str = ANALYST_QUERY) -> DataFrame:
     """Publish the fact and marts, register them as views and run an analyst's SQL over them.
 
-    The views are `fct_flights`, `rejects_flight_prices` and the four marts;
+    The views are `stg_flights`, `fct_flights`, `rejects_flight_prices` and the four marts;
     the default query ranks airlines by bookings with their discrepancy share.
     """
     t = _tables(spark, folder)
@@ -444,12 +435,14 @@ def adhoc_sql_over_marts(spark: SparkSession, folder: str, query: str = ANALYST_
     pub.publish(
         spark,
         root,
-        {"fct_flights": fact, "rejects_flight_prices": rules.quarantine(t.landing, t.airports, t.allowed_values)},
-        group="fact",
+        {"stg_flights": fact, "rejects_flight_prices": rules.quarantine(t.landing, t.airports, t.allowed_values)},
+        group="staging",
     )
-    written = pub.read_published(spark, root, "fact", "fct_flights")
-    end_to_end.publish_marts(spark, root, written, written.count())
-    pub.register_views(spark, root, "fact")
+    staged = pub.read_published(spark, root, "staging", "stg_flights")
+    fact_sink.load_fact(spark, root, staged)
+    end_to_end.publish_marts(spark, root, fact_sink.read_fact(spark, root), staged.count())
+    pub.register_views(spark, root, "staging")
+    pub.register_views(spark, root, fact_sink.FACT_GROUP)
     pub.register_views(spark, root, end_to_end.MART_GROUP)
     return spark.sql(query)
 

@@ -47,49 +47,40 @@ def schema_drift(spark: SparkSession, actual_columns: list[str], expected: list[
     )
 
 
-def assert_no_drift(actual_columns: list[str], expected: list[str] = FACT_COLUMNS) -> None:
-    """Raise `SchemaDrift` naming missing, extra or reordered columns."""
-    missing = [c for c in expected if c not in actual_columns]
-    extra = [c for c in actual_columns if c not in expected]
-    if missing or extra:
-        parts = []
-        if missing:
-            parts.append(f"missing columns: {', '.join(missing)}")
-        if extra:
-            parts.append(f"unexpected columns: {', '.join(extra)}")
-        raise SchemaDrift("live fact table drifted from the contract; " + "; ".join(parts))
-    if list(actual_columns) != list(expected):
-        raise SchemaDrift(
-            "live fact table has the contract's columns in another order: " + ", ".join(actual_columns)
-        )
+def assert_no_drift(spark: SparkSession, actual_columns: list[str], expected: list[str] = FACT_COLUMNS) -> None:
+    """Raise `SchemaDrift` naming every column that `schema_drift` finds at fault."""
+    faults = schema_drift(spark, actual_columns, expected).where("status <> 'ok'").collect()
+    if faults:
+        raise SchemaDrift("the fact table differs from its contract: " + ", ".join(f"{r['column_name']} {r['status']}" for r in faults))
 
 
 def live_fact_columns(spark: SparkSession, root: str) -> list[str] | None:
     """Columns of the current fact version (without audit columns), or None before the first load."""
-    versions = pub.current_versions(spark, root, FACT_GROUP)
-    if FACT_TABLE not in versions:
+    if not pub.current_versions(spark, root, FACT_GROUP):
         return None
-    return [c for c in spark.read.parquet(versions[FACT_TABLE]).columns if c != "loaded_at"]
+    return [c for c in pub.read_published(spark, root, FACT_GROUP, FACT_TABLE).columns if c != "loaded_at"]
 
 
-def load_fact(spark: SparkSession, root: str, staging: DataFrame) -> int:
-    """Replace the fact table with the staging rows; returns the rows moved.
+def load_fact(spark: SparkSession, root: str, staging: DataFrame, batch_id: str | None = None) -> int:
+    """Replace the fact table, or one batch's rows of it, with the staging rows; returns the rows moved.
 
     The target's schema is checked first; the new version is switched in only
     when it holds exactly as many rows as staging.
     """
     live = live_fact_columns(spark, root)
     if live is not None:
-        assert_no_drift(live)
+        assert_no_drift(spark, live)
     rows = staging.select(*FACT_COLUMNS)
     expected = rows.count()
 
+    name = pub.part_name(FACT_TABLE, batch_id)
+
     def same_count(written: dict[str, DataFrame]) -> None:
-        moved = written[FACT_TABLE].count()
+        moved = written[name].count()
         if moved != expected:
             raise RuntimeError(f"fact load wrote {moved} rows, staging has {expected}")
 
-    pub.publish(spark, root, {FACT_TABLE: rows}, group=FACT_GROUP, audit_column="loaded_at", check=same_count)
+    pub.publish(spark, root, {name: rows}, group=FACT_GROUP, audit_column="loaded_at", check=same_count)
     return expected
 
 

@@ -17,8 +17,10 @@ local paths, HDFS or object stores configured for the cluster.
 
 from __future__ import annotations
 
+import functools
 import json
 import time
+import urllib.parse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,8 @@ def workspace(spark: SparkSession) -> str:
     if not conf:
         conf = spark.sparkContext.getCheckpointDir()
     if not conf:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every machine of the cluster can read")
         conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tarmac"
     return conf.rstrip("/")
 
@@ -84,8 +88,9 @@ def _write_atomically(spark: SparkSession, path: str, text: str) -> None:
 
 
 def _new_version() -> str:
-    """A version name that sorts by creation time."""
-    return f"{time.strftime('%Y%m%dT%H%M%S')}{time.time_ns() % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
+    """A version name that sorts by creation time, from one reading of the clock in UTC."""
+    seconds, rest = divmod(time.time_ns(), 1_000_000_000)
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}{rest:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def current_versions(spark: SparkSession, root: str, group: str) -> dict[str, str]:
@@ -113,6 +118,9 @@ def publish(
 
     `check(written)` receives the written tables read back (name -> DataFrame)
     and raises to abort: the pointer then keeps the previous versions.
+
+    A name of the form `table/batch` (see `part_name`) replaces only that
+    batch's rows of the table; a plain name replaces the table with all parts.
     Returns name -> the new version directory.
     """
     group = group or "_".join(sorted(tables))
@@ -121,12 +129,13 @@ def publish(
     for name, df in tables.items():
         out = df.withColumn(audit_column, F.current_timestamp()) if audit_column else df
         path = f"{root}/{name}/v={version}"
-        out.write.mode("errorifexists").parquet(path)
+        out.write.parquet(path)
         written[name] = path
     if check is not None:
         check({name: spark.read.parquet(path) for name, path in written.items()})
     previous = current_versions(spark, root, group)
-    merged = {**previous, **written}
+    kept = {name: path for name, path in previous.items() if name.partition("/")[0] not in written}
+    merged = {**kept, **written}
     _write_atomically(
         spark,
         f"{root}/_current/{group}/{version}.json",
@@ -136,17 +145,30 @@ def publish(
 
 
 def read_published(spark: SparkSession, root: str, group: str, name: str) -> DataFrame:
-    """The current version of a published table."""
+    """The current rows of a published table: its whole version, with newer parts in place of their batches."""
     versions = current_versions(spark, root, group)
-    if name not in versions:
+    parts = {part: path for part, path in versions.items() if part.startswith(f"{name}/")}
+    tables = []
+    if name in versions:
+        whole = spark.read.parquet(versions[name])
+        batches = [F.url_decode(F.lit(part.partition("/")[2].removeprefix("batch="))) for part in parts]
+        tables.append(whole.where(~F.col("batch_id").isin(batches)) if batches else whole)
+    if parts:
+        tables.append(spark.read.parquet(*parts.values()))
+    if not tables:
         raise KeyError(f"{name} has not been published under {root} ({group})")
-    return spark.read.parquet(versions[name])
+    return functools.reduce(DataFrame.unionByName, tables)
+
+
+def part_name(table: str, batch_id: str | None) -> str:
+    """The name under which one batch's rows of a table are published; the table's own for no batch."""
+    return table if batch_id is None else f"{table}/batch={urllib.parse.quote_plus(batch_id)}"
 
 
 def register_views(spark: SparkSession, root: str, group: str) -> list[str]:
     """Register every current table of a group as a temporary view for ad-hoc SQL."""
     names = []
-    for name, path in current_versions(spark, root, group).items():
-        spark.read.parquet(path).createOrReplaceTempView(name)
+    for name in {part.partition("/")[0] for part in current_versions(spark, root, group)}:
+        read_published(spark, root, group, name).createOrReplaceTempView(name)
         names.append(name)
     return sorted(names)

@@ -105,29 +105,36 @@ def test_failed_publish_keeps_previous_version(spark, scratch_dir):
     assert pub.read_published(spark, scratch_dir, "g", "t").count() == 2
 
 
-def test_schema_drift_messages():
+def test_schema_drift_names_the_columns_at_fault(spark):
     cols = list(STAGING_COLUMNS)
-    fact_sink.assert_no_drift(cols)
-    with pytest.raises(fact_sink.SchemaDrift, match="missing columns: airline"):
-        fact_sink.assert_no_drift([c for c in cols if c != "airline"])
-    with pytest.raises(fact_sink.SchemaDrift, match="unexpected columns: extra"):
-        fact_sink.assert_no_drift(cols + ["extra"])
-    swapped = cols[:]
-    swapped[2], swapped[3] = swapped[3], swapped[2]
-    with pytest.raises(fact_sink.SchemaDrift, match="another order"):
-        fact_sink.assert_no_drift(swapped)
-
-
-@pytest.mark.parametrize(
-    "ingested,rejected,ok",
-    [(100, 5, True), (100, 6, False), (0, 0, False), (27, 31, False), (100, -1, False)],
-)
-def test_reject_rate_decision(ingested, rejected, ok):
-    if ok:
-        assert gates.evaluate_reject_rate(ingested, rejected, 0.05) == 0.05
-    else:
-        with pytest.raises(gates.GateFailed):
-            gates.evaluate_reject_rate(ingested, rejected, 0.05)
+    fact_sink.assert_no_drift(spark, cols)
+    with pytest.raises(fact_sink.SchemaDrift, match="airline missing.*surprise extra"):
+        fact_sink.assert_no_drift(spark, [c for c in cols if c != "airline"] + ["surprise"])
+    with pytest.raises(fact_sink.SchemaDrift, match="moved"):
+        fact_sink.assert_no_drift(spark, cols[::-1])
+
+
+def test_a_batch_run_keeps_the_other_batches(spark, scratch_dir):
+    rows = [{"_batch": b, "_row": i, "days_before_departure": str(i)} for b, n in (("b 1", 3), ("b2", 4)) for i in range(1, n + 1)]
+    run = lambda land, batch, limit=0.05: end_to_end.run_end_to_end(
+        spark, scratch_dir, land, B.airports(spark), B.allowed_values(spark), reject_rate_threshold=limit, batch_id=batch
+    )
+    held = lambda: {r["batch_id"]: r["count"] for r in fact_sink.read_fact(spark, scratch_dir).groupBy("batch_id").count().collect()}
+    land = B.landing(spark, rows)
+    assert run(land, "b 1").loaded_rows == 3 and run(land, "b2").loaded_rows == 4
+    assert held() == {"b 1": 3, "b2": 4}
+    bad = B.landing(spark, [dict(r, base_fare_bdt="x") if r["_row"] == 1 else r for r in rows])
+    assert run(bad, "b2").status == "blocked" and held() == {"b 1": 3, "b2": 4}
+    assert run(bad, "b2", 0.5).loaded_rows == 3 and held() == {"b 1": 3, "b2": 3}
+    bookings = pub.read_published(spark, scratch_dir, end_to_end.MART_GROUP, "kpi_bookings_by_airline")
+    assert bookings.agg({"bookings": "sum"}).first()[0] == 6
+    assert run(land, None).loaded_rows == 7 and run(land, "b2").loaded_rows == 4 and held() == {"b 1": 3, "b2": 4}
+
+
+def test_fields_are_split_from_the_left(spark):
+    lines = {'a,"b,c",d': ["a", "b,c", "d"], '"x ""y""",,': ['x "y"', "", ""], 'a,"b,c': ["a", '"b,c'], '"p\u2028q",r': ["p\u2028q", "r"], "": [""]}
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    assert [r[0] for r in df.select(extracts.split_fields(df.line)).collect()] == list(lines.values())
 
 
 def test_reconciliation_failures(spark):
