@@ -52,7 +52,7 @@ def reply_examples(turns: DataFrame, conv_id: str = "conv_id", turn: str = "turn
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_reply = F.col("role") == ASSISTANT
     body = escape(F.col("text"))
-    header = F.regexp_replace(escape(F.col("role")), "\n", "\\\\\\\\\n")
+    header = F.regexp_replace(escape(F.col("role")), "\n", "\\\\\n")
     written_turns = (
         plain.select("*", body.alias("body"), F.concat(F.lit(START), header, F.lit("\n"), body, F.lit(END + "\n")).alias("written"))
         .select(
