@@ -83,5 +83,5 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """How many greedy word pieces every document has."""
-    vocabulary = token_counts.readvocabulary_path(spark, vocabulary_path(tokenizers, WORD_PIECES))
+    vocabulary = token_counts.read_vocabulary(spark, vocabulary_path(tokenizers, WORD_PIECES))
     return token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary)

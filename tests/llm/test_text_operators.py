@@ -203,3 +203,8 @@ def test_classifier_keeps_good_documents_it_has_not_seen(spark, data_root):
     odd = documents(spark, [None, ""]).withColumn("source", F.lit(None).cast("string"))
     assert quality_classifier.score(odd, None).where("accepted").count() == 2
     assert quality_classifier.train(docs, labels.where("false")) is None
+
+
+def test_every_document_gets_a_token_count(spark, data_root):
+    counts = jobs.document_token_counts(spark, os.path.join(data_root, "sf0.001"))
+    assert counts.count() == 200 and counts.where("n_tokens < n_words").count() == 0
