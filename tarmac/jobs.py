@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import settings
-from tarmac.operators import gates, marts, rules, staging
-from tarmac.plans import end_to_end, runs
+from tarmac.operators import analysis, fare_model, gates, marts, rules, staging
+from tarmac.plans import end_to_end, replay, runs
 from tarmac.sinks import fact as fact_sink
 from tarmac.sinks import publish as pub
 from tarmac.sources import extracts, seeds
@@ -33,6 +33,13 @@ def _fact(t: FareTables) -> DataFrame:
     return staging.build_staging(t.landing, t.airports, t.allowed_values)
 
 
+def _published(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Publish a table whole in a new workspace and read it back."""
+    root = pub.new_run_dir(spark, name)
+    pub.publish(spark, root, {name: rows}, group=name)
+    return pub.read_published(spark, root, name, name)
+
+
 # ------------------------------------------------------------------ rules
 
 
@@ -108,8 +115,9 @@ def rule_duplicate_row(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """All twelve rules over every landed batch: one reject record per record and rule broken."""
-    return _rejects(_tables(spark, folder))
+    """Store the reject records of every landed batch, one per record and rule broken, and return them."""
+    t = _tables(spark, folder)
+    return replay.store_rejects(spark, pub.new_run_dir(spark, "quarantine"), t.landing, t.airports, t.allowed_values)
 
 
 def reject_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,8 +199,8 @@ def stopover_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_staging(spark: SparkSession, folder: str) -> DataFrame:
-    """The 25 typed staging columns for every clean landed record."""
-    return _fact(_tables(spark, folder))
+    """Write the staging table, 25 typed columns for every clean landed record, and return it."""
+    return _published(spark, "stg_flights", _fact(_tables(spark, folder)))
 
 
 def fare_discrepancy_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,8 +225,8 @@ def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_fare_by_airline(spark: SparkSession, folder: str) -> DataFrame:
-    """Fare summary per airline over all staged records."""
-    return marts.kpi_fare_by_airline(_fact(_tables(spark, folder)))
+    """Publish the fare summary per airline over all staged records and return it."""
+    return _published(spark, "kpi_fare_by_airline", marts.kpi_fare_by_airline(_fact(_tables(spark, folder))))
 
 
 def kpi_seasonal_variation(spark: SparkSession, folder: str) -> DataFrame:
@@ -284,8 +292,8 @@ def row_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_fare_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """Landing rows of the extracts with a valid header, stamped with the landing time."""
-    return extracts.land_fare_extracts(_tables(spark, folder).extracts)
+    """Write the landing table from the extracts with a valid header, list the others, and return the table."""
+    return replay.land_extracts(spark, pub.new_run_dir(spark, "landing"), _tables(spark, folder).extracts)
 
 
 def quarantine_new_extracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,41 +313,36 @@ def validate_run_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def landed_records(spark: SparkSession, t: FareTables) -> tuple[DataFrame, DataFrame]:
-    """Every batch's records and their reject records, each written once and read back.
+def run_fare_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every run request and return each run's outcome, judged as if it were the only run.
 
-    Landing the extracts and quarantining the records are the first steps of
-    any run; writing them keeps line parsing and rule evaluation out of every
-    later branch of the plan, and leaves the rejects readable.
+    Rejects are stored per batch, loaded batches replace their fact rows and the
+    marts are rebuilt and reconciled. Runs these writes when called.
     """
-    root = pub.new_run_dir(spark, "landing")
-    pub.publish(spark, root, {"fare_landing": extracts.land_fare_extracts(t.extracts)}, group="landing")
-    landed = pub.read_published(spark, root, "landing", "fare_landing").drop("ingested_at")
-    records = t.landing.select(*landed.columns).unionByName(landed)
-    pub.publish(spark, root, {"rejects": rules.quarantine(records, t.airports, t.allowed_values)}, group="quality")
-    return records, pub.read_published(spark, root, "quality", "rejects")
+    root = pub.new_run_dir(spark, "run_fare_batch")
+    replay.apply_runs(spark, root, _tables(spark, folder))
+    return replay.run_log(spark, root).select("run_id", "batch_id", "status", "landed_rows", "rejected_rows", "reject_rate", "loaded_rows")
 
 
-def run_fare_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Outcome of every run request, each judged as if it were the only run (lands the extracts first)."""
-    t = _tables(spark, folder)
-    records, rejects = landed_records(spark, t)
-    return runs.run_fare_batch(t.runs, t.landing, t.extracts, t.airports, t.allowed_values, records, rejects)
+def replay_fare_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every run request in order and return the fact table (runs the writes when called)."""
+    root = pub.new_run_dir(spark, "replay_fare_runs")
+    replay.apply_runs(spark, root, _tables(spark, folder))
+    return replay.current_fact(spark, root)
 
 
-def replay_fare_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact table after applying every run request in order (lands the extracts first)."""
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every run request and return what the fact held after each (runs the writes when called)."""
     t = _tables(spark, folder)
-    records, rejects = landed_records(spark, t)
-    return runs.replay_fare_runs(
-        t.runs, t.landing, t.extracts, t.airports, t.allowed_values, records=records, rejects=rejects
-    )
+    root = pub.new_run_dir(spark, "load_history")
+    records, rejects = replay.apply_runs(spark, root, t)
+    return replay.load_history(replay.run_log(spark, root), records, rejects, t.allowed_values)
 
 
 def pending_reruns(spark: SparkSession, folder: str) -> DataFrame:
     """Batches whose latest run request did not load (lands the extracts first)."""
     t = _tables(spark, folder)
-    records, rejects = landed_records(spark, t)
+    records, rejects = replay.landed_and_judged(spark, pub.new_run_dir(spark, "pending_reruns"), t)
     return runs.pending_reruns(t.runs, t.landing, t.extracts, t.airports, t.allowed_values, records, rejects)
 
 
@@ -398,15 +401,9 @@ def build_kpi_marts(spark: SparkSession, folder: str) -> DataFrame:
 
     Runs the writes when called; raises if a reconciliation check fails.
     """
-    t = _tables(spark, folder)
     root = pub.new_run_dir(spark, "build_kpi_marts")
-    records, rejects = landed_records(spark, t)
-    replayed = runs.replay_fare_runs(
-        t.runs, t.landing, t.extracts, t.airports, t.allowed_values, records=records, rejects=rejects
-    )
-    pub.publish(spark, root, {"fct_flights": replayed}, group="fact", audit_column="loaded_at")
-    fact = pub.read_published(spark, root, "fact", "fct_flights").drop("loaded_at", "run_id")
-    return end_to_end.publish_marts(spark, root, fact, fact.count())
+    replay.apply_runs(spark, root, _tables(spark, folder))
+    return replay.rebuild_marts(spark, root)
 
 
 ANALYST_QUERY = """
@@ -450,3 +447,37 @@ def adhoc_sql_over_marts(spark: SparkSession, folder: str, query: str = ANALYST_
 def discrepancy_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per airline and departure month: bookings, flagged discrepancies and their mean percent gap."""
     return marts.discrepancy_trend(_fact(_tables(spark, folder)))
+
+
+# ------------------------------------------------------------------ reports
+
+
+def batch_reject_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each batch's reject rate against a rolling baseline of the batches that passed before it."""
+    t = _tables(spark, folder)
+    return analysis.batch_reject_trend(t.landing, _rejects(t))
+
+
+def lookup_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Unknown airport codes and labels, and how many records adding each would release."""
+    t = _tables(spark, folder)
+    return analysis.lookup_gaps(t.landing, t.airports, t.allowed_values)
+
+
+def route_lead_time_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per directed route: when bookings are made and what fares cost by lead time."""
+    return analysis.route_lead_time_profile(_fact(_tables(spark, folder)))
+
+
+def airline_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Each airline's fares in percent of its rivals' in the same markets."""
+    return analysis.airline_price_index(_fact(_tables(spark, folder)))
+
+
+def predict_fares(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted fares of every fifth record, learned from the others (trains when called)."""
+    fact = _published(spark, "stg_flights", _fact(_tables(spark, folder)))
+    held_out = F.col("raw_row_num") % 5 == 0
+    return fare_model.predict_fares(fact.where(~held_out), fact.where(held_out)).select(
+        "batch_id", "raw_row_num", "total_fare_reported_bdt", "predicted_fare_bdt"
+    )

@@ -133,8 +133,11 @@ def run_outcomes(
     derived from the inputs.
     """
     records = records if records is not None else all_records(landing, extracts)
-    requests = validate_run_requests(runs, landing, extracts)
-    outcomes = batch_outcomes(records, extracts, airports, allowed_values, rejects)
+    return judge_runs(validate_run_requests(runs, landing, extracts), batch_outcomes(records, extracts, airports, allowed_values, rejects))
+
+
+def judge_runs(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Validated run requests with the status and counts that their batch's outcome gives them."""
     checked = _status(requests.join(outcomes, "batch_id", "left"))
     measured = ~F.col("status").isin("refused", "missing_file", "header_failed")
     landed = F.coalesce(F.col("landed_rows"), F.lit(0)).cast("long")
@@ -180,7 +183,7 @@ def last_loaded_runs(outcomes: DataFrame) -> DataFrame:
     return (
         loaded.withColumn("_rank", F.row_number().over(_latest_first("requested_at", "run_id")))
         .where(F.col("_rank") == 1)
-        .select("batch_id", "run_id", "fare_tolerance")
+        .select("batch_id", "run_id", "fare_tolerance", "loaded_rows")
     )
 
 
@@ -204,7 +207,13 @@ def replay_fare_runs(
     records = records if records is not None else all_records(landing, extracts)
     rejects = rejects if rejects is not None else rules.quarantine(records, airports, allowed_values)
     outcomes = run_outcomes(runs, landing, extracts, airports, allowed_values, records, rejects)
-    chosen = last_loaded_runs(outcomes)
+    return loaded_rows(last_loaded_runs(outcomes), records, rejects, allowed_values, regular_label)
+
+
+def loaded_rows(
+    chosen: DataFrame, records: DataFrame, rejects: DataFrame, allowed_values: DataFrame, regular_label: str = settings.REGULAR_SEASON_LABEL
+) -> DataFrame:
+    """The staged rows of each chosen run's batch, with the run's tolerance and its id."""
     clean = staging.clean_from_rejects(records, rejects).join(chosen, "batch_id")
     staged = staging.stage(clean, allowed_values, F.col("fare_tolerance"), regular_label, keep=["run_id"])
     return staged.select(*STAGING_COLUMNS, "run_id")

@@ -87,7 +87,7 @@ def _write_atomically(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not move the pointer into place at {path}")
 
 
-def _new_version() -> str:
+def new_version() -> str:
     """A version name that sorts by creation time, from one reading of the clock in UTC."""
     seconds, rest = divmod(time.time_ns(), 1_000_000_000)
     return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(seconds))}{rest:09d}-{uuid.uuid4().hex[:8]}"
@@ -124,7 +124,7 @@ def publish(
     Returns name -> the new version directory.
     """
     group = group or "_".join(sorted(tables))
-    version = _new_version()
+    version = new_version()
     written = {}
     for name, df in tables.items():
         out = df.withColumn(audit_column, F.current_timestamp()) if audit_column else df

@@ -20,6 +20,7 @@ from tarmac import settings
 from tarmac.functions.exact import round_quotient
 from tarmac.operators import gates, marts, rules, staging
 from tarmac.plans import runs as run_plans
+from tarmac.sinks import publish
 from tarmac.sources import extracts as ext
 from tarmac.streaming.upsert import BatchUpsert
 
@@ -216,3 +217,33 @@ def start_replay_runs(
 
     sink = BatchUpsert(_spark(stream), root, rebuild, stream.schema)
     return _start(stream, sink, trigger), sink
+
+
+def start_pending_reruns(
+    stream: DataFrame, root: str, landing: DataFrame, extracts: DataFrame, airports: DataFrame, allowed_values: DataFrame, trigger: dict | None = None
+) -> StreamingQuery:
+    """The batches whose latest run did not load, kept current as run requests stream in.
+
+    Batches are judged once at the start. The stream then keeps one row of state
+    per batch, and each micro-batch publishes the whole small list anew.
+    """
+    spark = _spark(stream)
+    batch_ids = landing.select("batch_id").unionByName(extracts.select("batch_id")).distinct()
+    outcomes = run_plans.batch_outcomes(run_plans.all_records(landing, extracts), extracts, airports, allowed_values)
+    publish.publish(spark, root, {"batch_ids": batch_ids, "batch_outcomes": outcomes}, group="judged")
+    known, judged = (publish.read_published(spark, root, "judged", name) for name in ("batch_ids", "batch_outcomes"))
+    runs = run_plans.judge_runs(run_plans.validate_run_requests(stream, known, known), judged)
+    latest = runs.groupBy("batch_id").agg(
+        F.max(F.struct("requested_at", "run_id", "status")).alias("last"), F.bool_or(F.col("status") == "loaded").alias("ever_loaded")
+    )
+    pending = latest.where("last.status <> 'loaded'").select(
+        "batch_id", F.col("last.run_id").alias("last_run_id"), F.col("last.status").alias("last_status"), "ever_loaded"
+    )
+    writer = pending.writeStream.outputMode("complete").option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(
+        lambda rows, _: publish.publish(spark, root, {"pending_reruns": rows}, group="pending_reruns")
+    )
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def current_pending_reruns(spark: SparkSession, root: str) -> DataFrame:
+    return publish.read_published(spark, root, "pending_reruns", "pending_reruns")

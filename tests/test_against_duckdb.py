@@ -8,6 +8,7 @@ import pytest
 
 from compare import assert_same
 from tarmac import jobs
+from tarmac.operators import analysis_duckdb_sql as A
 from tarmac.operators import duckdb_sql as S
 from tarmac.plans import duckdb_sql as R
 from tarmac.sources import duckdb_sql as X
@@ -49,6 +50,9 @@ CASES = {
     "validate_run_requests": (jobs.validate_run_requests, R.VALIDATE_RUN_REQUESTS_SQL),
     "run_fare_batch": (jobs.run_fare_batch, R.RUN_FARE_BATCH_SQL),
     "pending_reruns": (jobs.pending_reruns, R.PENDING_RERUNS_SQL),
+    "batch_reject_trend": (jobs.batch_reject_trend, A.BATCH_REJECT_TREND_SQL),
+    "route_lead_time_profile": (jobs.route_lead_time_profile, A.ROUTE_LEAD_TIME_PROFILE_SQL),
+    "airline_price_index": (jobs.airline_price_index, A.AIRLINE_PRICE_INDEX_SQL),
     "replay_fare_runs": (jobs.replay_fare_runs, R.REPLAY_FARE_RUNS_SQL),
 }
 
