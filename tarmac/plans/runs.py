@@ -158,21 +158,6 @@ def judge_runs(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
     )
 
 
-def run_fare_batch(
-    runs: DataFrame,
-    landing: DataFrame,
-    extracts: DataFrame,
-    airports: DataFrame,
-    allowed_values: DataFrame,
-    records: DataFrame | None = None,
-    rejects: DataFrame | None = None,
-) -> DataFrame:
-    """One row per run request: status, landed/rejected rows, reject rate and rows loaded."""
-    return run_outcomes(runs, landing, extracts, airports, allowed_values, records, rejects).select(
-        "run_id", "batch_id", "status", "landed_rows", "rejected_rows", "reject_rate", "loaded_rows"
-    )
-
-
 def _latest_first(*cols: str) -> Window:
     return Window.partitionBy("batch_id").orderBy(*[F.desc(c) for c in cols])
 
