@@ -33,7 +33,7 @@ from tarmac.functions.text import (
 )
 from tarmac.operators.duplicates import duplicate_occurrences
 from tarmac.schemas import RECORD_COLUMNS, ROW_KEY
-from tarmac.sources.lookups import airport_codes, bounded_broadcast, domain
+from tarmac.sources.lookups import airport_codes, domain
 
 REJECT_COLUMNS = ["batch_id", "raw_row_num", "reason_code", "reason_detail", "payload"]
 
@@ -279,12 +279,12 @@ def with_lookup_flags(
     added = []
     for field, column, _, _, flag in CATEGORY_FIELDS:
         if flag in wanted:
-            keys = bounded_broadcast(domain(allowed_values, field).select(F.col("key").alias(flag + "_k")))
+            keys = domain(allowed_values, field).select(F.col("key").alias(flag + "_k"))
             out = out.join(keys, F.upper(ascii_trim(column)) == F.col(flag + "_k"), "left")
             added.append(flag)
     airport_flags = [(f, c) for f, c in ((SOURCE_KNOWN, "source_code"), (DESTINATION_KNOWN, "destination_code")) if f in wanted]
     if airport_flags:
-        codes = bounded_broadcast(airport_codes(airports))
+        codes = airport_codes(airports)
         for flag, column in airport_flags:
             keys = codes.select(F.col("code").alias(flag + "_k"))
             out = out.join(keys, F.upper(ascii_trim(column)) == F.col(flag + "_k"), "left")

@@ -30,7 +30,7 @@ from tarmac.functions.text import (
 from tarmac.operators.duplicates import later_copies
 from tarmac.operators.rules import breaks_any_row_rule, prepare, with_lookup_flags
 from tarmac.schemas import MONEY, RECORD_COLUMNS, ROW_KEY, STAGING_COLUMNS
-from tarmac.sources.lookups import bounded_broadcast, domain
+from tarmac.sources.lookups import domain
 
 # The ten descriptive text columns trimmed by staging; the two codes are also
 # upper-cased.
@@ -159,10 +159,8 @@ def peak_season(regular_label: str = settings.REGULAR_SEASON_LABEL) -> dict[str,
 
 def with_stopover_count(records: DataFrame, allowed_values: DataFrame) -> DataFrame:
     """Add `stopover_count`: the number of the stopover label, matched trimmed and ignoring case."""
-    counts = bounded_broadcast(
-        domain(allowed_values, "stopovers").select(
-            F.col("key").alias("_stop_key"), F.col("numeric_equivalent").alias("stopover_count")
-        )
+    counts = domain(allowed_values, "stopovers").select(
+        F.col("key").alias("_stop_key"), F.col("numeric_equivalent").alias("stopover_count")
     )
     return records.join(counts, F.upper(ascii_trim("stopovers")) == F.col("_stop_key"), "left").drop("_stop_key")
 

@@ -65,19 +65,11 @@ def validate_run_requests(runs: DataFrame, landing: DataFrame, extracts: DataFra
     )
 
 
-def batch_outcomes(
-    records: DataFrame,
-    extracts: DataFrame,
-    airports: DataFrame,
-    allowed_values: DataFrame,
-    rejects: DataFrame | None = None,
-) -> DataFrame:
+def batch_outcomes(records: DataFrame, rejects: DataFrame, extracts: DataFrame, allowed_values: DataFrame) -> DataFrame:
     """Per batch: header verdict, landed/rejected/clean counts and whether the column checks fail.
 
-    `records` are every batch's records (see `all_records`); `rejects` their
-    reject records when already computed (by default they are computed here).
+    `records` are every batch's records (see `all_records`) and `rejects` their reject records.
     """
-    rejects = rejects if rejects is not None else rules.quarantine(records, airports, allowed_values)
     acc = gates.batch_row_accounting(records, rejects)
     staged = staging.stage(staging.clean_from_rejects(records, rejects), allowed_values)
     failing = gates.failed_batches(gates.column_checks(staged)).select(
@@ -133,7 +125,8 @@ def run_outcomes(
     derived from the inputs.
     """
     records = records if records is not None else all_records(landing, extracts)
-    return judge_runs(validate_run_requests(runs, landing, extracts), batch_outcomes(records, extracts, airports, allowed_values, rejects))
+    rejects = rejects if rejects is not None else rules.quarantine(records, airports, allowed_values)
+    return judge_runs(validate_run_requests(runs, landing, extracts), batch_outcomes(records, rejects, extracts, allowed_values))
 
 
 def judge_runs(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -192,15 +185,12 @@ def replay_fare_runs(
     records = records if records is not None else all_records(landing, extracts)
     rejects = rejects if rejects is not None else rules.quarantine(records, airports, allowed_values)
     outcomes = run_outcomes(runs, landing, extracts, airports, allowed_values, records, rejects)
-    return loaded_rows(last_loaded_runs(outcomes), records, rejects, allowed_values, regular_label)
+    return loaded_rows(last_loaded_runs(outcomes), staging.clean_from_rejects(records, rejects), allowed_values, regular_label)
 
 
-def loaded_rows(
-    chosen: DataFrame, records: DataFrame, rejects: DataFrame, allowed_values: DataFrame, regular_label: str = settings.REGULAR_SEASON_LABEL
-) -> DataFrame:
-    """The staged rows of each chosen run's batch, with the run's tolerance and its id."""
-    clean = staging.clean_from_rejects(records, rejects).join(chosen, "batch_id")
-    staged = staging.stage(clean, allowed_values, F.col("fare_tolerance"), regular_label, keep=["run_id"])
+def loaded_rows(chosen: DataFrame, clean: DataFrame, allowed_values: DataFrame, regular_label: str = settings.REGULAR_SEASON_LABEL) -> DataFrame:
+    """The clean records of each chosen run's batch, staged with the run's tolerance and tagged with its id."""
+    staged = staging.stage(clean.join(chosen, "batch_id"), allowed_values, F.col("fare_tolerance"), regular_label, keep=["run_id"])
     return staged.select(*STAGING_COLUMNS, "run_id")
 
 

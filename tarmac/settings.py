@@ -32,7 +32,3 @@ TOP_ROUTES_N = 8
 # Rows per ordering bucket when numbering rows inside a group. A group larger
 # than this is split across tasks, so one hot group never lands in one task.
 NUMBERING_BUCKET_ROWS = 200_000
-
-# Largest lookup (by Catalyst's size estimate) that is broadcast to every task;
-# a larger one is joined with a shuffle instead.
-BROADCAST_MAX_BYTES = 8 * 1024 * 1024

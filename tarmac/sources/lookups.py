@@ -1,8 +1,7 @@
 """Lookup domains used by the record rules and the staging build.
 
-Lookups are small by nature (tens of rows), but their size is checked before
-they are broadcast: a lookup above the bound is joined with a shuffle instead,
-so a runaway seed can never blow up executor memory.
+Lookups are small by nature (tens of rows). Whether they are broadcast is left
+to Spark, which checks their size against `spark.sql.autoBroadcastJoinThreshold`.
 """
 
 from __future__ import annotations
@@ -10,27 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac import settings
 from tarmac.functions.text import ascii_trim, is_blank
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan: an upper bound taken from file sizes, no job run."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def bounded_broadcast(df: DataFrame, max_bytes: int = settings.BROADCAST_MAX_BYTES) -> DataFrame:
-    """`broadcast(df)` when its estimated size is at most `max_bytes`, else `df` unchanged.
-
-    The estimate never undercounts the scanned files (filters and aggregates
-    do not shrink it), so a lookup that grows past the bound falls back to a
-    shuffle join instead of flooding executor memory.
-    """
-    if estimated_bytes(df) <= max_bytes:
-        return F.broadcast(df)
-    return df
-
-
 def airport_codes(airports: DataFrame) -> DataFrame:
     """Known airport codes: trimmed, upper-cased, distinct, blanks left out."""
     return (

@@ -12,7 +12,7 @@ query and its sink; `trigger` is passed to `DataStreamWriter.trigger`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,7 @@ from tarmac.operators import gates, marts, rules, staging
 from tarmac.plans import runs as run_plans
 from tarmac.sinks import publish
 from tarmac.sources import extracts as ext
-from tarmac.streaming.upsert import BatchUpsert
+from tarmac.streaming.upsert import BatchUpsert, bucket_of, write_bucketed
 
 
 def _start(stream: DataFrame, sink: BatchUpsert, trigger: dict | None) -> StreamingQuery:
@@ -72,7 +72,7 @@ def start_reject_rate_gate(
 ) -> tuple[StreamingQuery, BatchUpsert]:
     """Each batch's reject rate and gate decision, updated as its records arrive."""
 
-    def rebuild(recs: DataFrame, _: str) -> dict[str, DataFrame]:
+    def rebuild(recs: DataFrame, _: list[int]) -> dict[str, DataFrame]:
         return {"gate": gates.reject_rate_gate(recs, rules.quarantine(recs, airports, allowed_values), threshold)}
 
     sink = BatchUpsert(_spark(stream), root, rebuild, stream.schema)
@@ -138,8 +138,6 @@ def popular_routes_from_partials(partials: DataFrame) -> DataFrame:
         F.sum("sum_total").alias("_sum_total"),
         F.count_distinct("airline").alias("_airlines"),
     )
-    from pyspark.sql import Window
-
     rank = F.row_number().over(Window.orderBy(F.desc("bookings"), F.asc("source_code"), F.asc("destination_code")))
     return fact_like.select(
         rank.cast("int").alias("rank_position"),
@@ -160,7 +158,7 @@ def start_marts(
 ) -> tuple[StreamingQuery, BatchUpsert]:
     """Per-batch partial aggregates of the airline and route marts, kept exact as records arrive."""
 
-    def rebuild(recs: DataFrame, _: str) -> dict[str, DataFrame]:
+    def rebuild(recs: DataFrame, _: list[int]) -> dict[str, DataFrame]:
         fact = staging.build_staging(recs, airports, allowed_values)
         return {"fare_by_airline": fare_by_airline_partials(fact), "routes": route_partials(fact)}
 
@@ -188,6 +186,15 @@ def start_land_extracts(stream: DataFrame, root: str, trigger: dict | None = Non
 # ------------------------------------------------------------------ runs
 
 
+def _judge_batches(spark: SparkSession, root: str, records: DataFrame, rejects: DataFrame, landing: DataFrame, extracts: DataFrame, allowed_values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write down which batches exist and how each fares, one row a batch, and read both back."""
+    batch_ids = landing.select("batch_id").unionByName(extracts.select("batch_id")).distinct()
+    outcomes = run_plans.batch_outcomes(records, rejects, extracts, allowed_values)
+    publish.publish(spark, root, {"batch_ids": batch_ids, "batch_outcomes": outcomes}, group="judged")
+    known, judged = (publish.read_published(spark, root, "judged", name) for name in ("batch_ids", "batch_outcomes"))
+    return known, judged
+
+
 def start_replay_runs(
     stream: DataFrame,
     root: str,
@@ -197,25 +204,29 @@ def start_replay_runs(
     allowed_values: DataFrame,
     trigger: dict | None = None,
 ) -> tuple[StreamingQuery, BatchUpsert]:
-    """The fact as run requests stream in: each loaded batch holds its last loaded run's rows."""
-
-    def rebuild(requests: DataFrame, scratch: str) -> dict[str, DataFrame]:
-        # Land and quarantine the touched batches once, as a run does, so the
-        # replay reads written tables instead of re-deriving them per branch.
-        spark = requests.sparkSession
-        touched = requests.select("batch_id").distinct()
-        land = landing.join(touched, "batch_id", "left_semi")
-        lines = extracts.join(touched, "batch_id", "left_semi")
-        run_plans.all_records(land, lines).write.parquet(f"{scratch}/records")
-        records = spark.read.parquet(f"{scratch}/records")
-        rules.quarantine(records, airports, allowed_values).write.parquet(f"{scratch}/rejects")
-        rejects = spark.read.parquet(f"{scratch}/rejects")
-        fact = run_plans.replay_fare_runs(
-            requests, land, lines, airports, allowed_values, records=records, rejects=rejects
-        )
-        return {"fact": fact}
+    """The fact as run requests stream in: each loaded batch holds its last loaded run's rows.
 
-    sink = BatchUpsert(_spark(stream), root, rebuild, stream.schema)
+    Batches are judged once at each start, and their clean records are stored in
+    buckets. A micro-batch then reads only the buckets of the batches it names.
+    """
+    spark = _spark(stream)
+    start = publish.new_version()
+    records, rejects = f"{root}/records/{start}", f"{root}/rejects/{start}"
+    run_plans.all_records(landing, extracts).write.parquet(records)
+    records = spark.read.parquet(records)
+    rules.quarantine(records, airports, allowed_values).write.parquet(rejects)
+    rejects = spark.read.parquet(rejects)
+    known, judged = _judge_batches(spark, root, records, rejects, landing, extracts, allowed_values)
+    clean = staging.clean_from_rejects(records, rejects).withColumn("_bucket", bucket_of("batch_id"))
+    write_bucketed(clean, f"{root}/clean/{start}")
+    clean = spark.read.schema(clean.schema).parquet(f"{root}/clean/{start}")
+
+    def rebuild(requests: DataFrame, buckets: list[int]) -> dict[str, DataFrame]:
+        runs = run_plans.judge_runs(run_plans.validate_run_requests(requests, known, known), judged)
+        named = clean.where(F.col("_bucket").isin(buckets)).drop("_bucket")
+        return {"fact": run_plans.loaded_rows(run_plans.last_loaded_runs(runs), named, allowed_values)}
+
+    sink = BatchUpsert(spark, root, rebuild, stream.schema)
     return _start(stream, sink, trigger), sink
 
 
@@ -224,14 +235,12 @@ def start_pending_reruns(
 ) -> StreamingQuery:
     """The batches whose latest run did not load, kept current as run requests stream in.
 
-    Batches are judged once at the start. The stream then keeps one row of state
+    Batches are judged once at each start. The stream then keeps one row of state
     per batch, and each micro-batch publishes the whole small list anew.
     """
     spark = _spark(stream)
-    batch_ids = landing.select("batch_id").unionByName(extracts.select("batch_id")).distinct()
-    outcomes = run_plans.batch_outcomes(run_plans.all_records(landing, extracts), extracts, airports, allowed_values)
-    publish.publish(spark, root, {"batch_ids": batch_ids, "batch_outcomes": outcomes}, group="judged")
-    known, judged = (publish.read_published(spark, root, "judged", name) for name in ("batch_ids", "batch_outcomes"))
+    records = run_plans.all_records(landing, extracts)
+    known, judged = _judge_batches(spark, root, records, rules.quarantine(records, airports, allowed_values), landing, extracts, allowed_values)
     runs = run_plans.judge_runs(run_plans.validate_run_requests(stream, known, known), judged)
     latest = runs.groupBy("batch_id").agg(
         F.max(F.struct("requested_at", "run_id", "status")).alias("last"), F.bool_or(F.col("status") == "loaded").alias("ever_loaded")

@@ -5,21 +5,22 @@ batch (duplicate occurrence numbers, reject rates, staged rows), and a batch's
 records may span micro-batches and arrive out of row order. `BatchUpsert` is a
 `foreachBatch` sink that makes those results exact:
 
-1. Each micro-batch's input rows are appended to a store, partitioned by
-   batch id. The write goes to a fresh folder and is then committed with a
-   small marker file named after the epoch; an epoch replayed after a restart
-   finds its marker and is skipped, so nothing is stored twice.
-2. The batches the micro-batch touched are rebuilt from the store (partition
-   pruning reads only those batches) with the ordinary batch operators.
-3. The rebuilt rows go to a fresh folder per output, together with a coverage
-   table (batch id, epoch), and the epoch is committed.
-
-A result's current contents are, for every batch, the rows of the latest
-committed rebuild covering it. Provisional rows of an earlier rebuild are
-superseded, never duplicated. All of this is joins and aggregates over
-stored tables; only the epoch markers (one small file per epoch) are read on
-the driver. Folders are never deleted; a periodic compaction can fold old
-epochs into one version.
+1. Each micro-batch's rows are written to a folder of their own, in a fixed
+   number of buckets by a hash of the batch id.
+2. The batches that it touched are rebuilt from all rows stored for them, with
+   the ordinary batch operators. Only their buckets are read.
+3. The rebuilt rows are written beside a list of the batches that they cover.
+4. One small state file is replaced. It names the last epoch and the folders
+   that count, so an epoch replayed after a restart is skipped and what a
+   failed attempt wrote is never read.
+
+Of each batch, readers see the rows of the latest rebuild that covered it.
+
+Once `merge_at` folders of one size have gathered, they are merged into one of
+the next size, without the rows that later rebuilds replaced. So a row is
+rewritten a few times at most, and the folders to read grow with the logarithm
+of the number of micro-batches. Merged folders stay on disk; those that the
+state file doesn't name can be deleted while the stream is stopped.
 """
 
 from __future__ import annotations
@@ -28,90 +29,100 @@ import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
-from tarmac.sinks.publish import _fs, _read_text, _write_atomically
+from tarmac.sinks.publish import read_text, replace_file
 
-# rebuild(records of the touched batches, a fresh scratch folder) -> outputs
-Rebuild = Callable[[DataFrame, str], dict[str, DataFrame]]
+BUCKETS = 64
+MERGE_AT = 8
+
+ARRIVED = "arrived"
+COVERED = "covered"
+
+# rebuild(all rows of the touched batches, the buckets they are in) -> outputs
+Rebuild = Callable[[DataFrame, list[int]], dict[str, DataFrame]]
+
+
+def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def write_bucketed(df: DataFrame, path: str) -> None:
+    """Write `df` in one folder per `_bucket`; large buckets are split over tasks and files."""
+    df.hint("rebalance", F.col("_bucket")).write.partitionBy("_bucket").parquet(path)
 
 
 class BatchUpsert:
     """A `foreachBatch` function that stores input and upserts rebuilt results by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, rebuild: Rebuild, schema: StructType, key: str = "batch_id"):
+    def __init__(
+        self, spark: SparkSession, root: str, rebuild: Rebuild, schema: StructType,
+        key: str = "batch_id", buckets: int = BUCKETS, merge_at: int = MERGE_AT,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.rebuild = rebuild
         self.schema = schema
         self.key = key
+        self.buckets = buckets
+        self.merge_at = merge_at
 
-    # ---------------------------------------------------------------- commits
-
-    def _marker(self, epoch: int) -> str:
-        return f"{self.root}/_commits/{epoch:012d}.json"
-
-    def _committed(self) -> list[dict]:
-        fs, d = _fs(self.spark, f"{self.root}/_commits")
-        if not fs.exists(d):
-            return []
-        names = sorted(s.getPath().getName() for s in fs.listStatus(d) if s.getPath().getName().endswith(".json"))
-        return [json.loads(_read_text(self.spark, f"{self.root}/_commits/{n}")) for n in names]
-
-    def _is_committed(self, epoch: int) -> bool:
-        fs, p = _fs(self.spark, self._marker(epoch))
-        return bool(fs.exists(p))
-
-    # ---------------------------------------------------------------- sink
+    def state(self) -> dict:
+        """The last committed epoch, the folders that count with their sizes, and the tables' schemas."""
+        text = read_text(self.spark, f"{self.root}/state.json")
+        return json.loads(text) if text else {"epoch": -1, "folders": [], "schemas": {}}
 
     def __call__(self, micro: DataFrame, epoch: int) -> None:
-        if self._is_committed(epoch):
+        state = self.state()
+        if epoch <= state["epoch"]:
             return
-        attempt = f"{epoch:012d}-{uuid.uuid4().hex[:8]}"
-        micro.withColumn("_attempt", F.lit(attempt)).write.mode("append").partitionBy(self.key, "_attempt").parquet(
-            f"{self.root}/store"
-        )
-        touched = self.store([attempt], only=True).select(self.key).distinct()
-        records = self.store([attempt]).join(touched, self.key, "left_semi")
-        outputs = {}
-        for name, df in self.rebuild(records, f"{self.root}/scratch/{attempt}").items():
-            out_dir = f"{self.root}/out/{name}/{attempt}"
-            df.withColumn("_epoch", F.lit(epoch)).write.parquet(out_dir)
-            outputs[name] = out_dir
-        coverage_dir = f"{self.root}/coverage/{attempt}"
-        touched.withColumn("_epoch", F.lit(epoch)).write.parquet(coverage_dir)
-        _write_atomically(
-            self.spark,
-            self._marker(epoch),
-            json.dumps({"epoch": epoch, "store": attempt, "outputs": outputs, "coverage": coverage_dir}),
-        )
-
-    # ---------------------------------------------------------------- readers
-
-    def store(self, extra_attempts: list[str] | None = None, only: bool = False) -> DataFrame:
-        """Stored input rows of the committed epochs plus `extra_attempts` (or only those).
-
-        The store is one table partitioned by (key, attempt); uncommitted
-        attempts are left out by partition pruning.
-        """
-        attempts = [] if only else [c["store"] for c in self._committed()]
-        attempts += list(extra_attempts or [])
-        schema = StructType([*self.schema.fields, StructField("_attempt", StringType())])
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/store")
-        return rows.where(F.col("_attempt").isin(attempts)).drop("_attempt")
-
-    def _union(self, dirs: list[str]) -> DataFrame:
-        return self.spark.read.parquet(*dirs)
+        schemas = {
+            ARRIVED: StructType(self.schema.fields).add("_bucket", IntegerType()).jsonValue(),
+            COVERED: StructType().add(self.key, StringType()).add("_epoch", "long").jsonValue(),
+        }
+        folder = f"{epoch}-{uuid.uuid4().hex}"
+        write_bucketed(micro.withColumn("_bucket", bucket_of(self.key, self.buckets)), self._path(ARRIVED, folder))
+        new = self._read(ARRIVED, [folder], schemas)
+        touched = new.select(self.key).distinct()
+        buckets = [r["_bucket"] for r in new.select("_bucket").distinct().collect()]
+        stored = self._read(ARRIVED, [f["name"] for f in state["folders"]] + [folder], schemas)
+        records = stored.where(F.col("_bucket").isin(buckets)).join(touched, self.key, "left_semi").select(self.schema.names)
+
+        for name, df in {**self.rebuild(records, buckets), COVERED: touched}.items():
+            rows = df.withColumn("_epoch", F.lit(epoch).cast("long"))
+            rows.write.parquet(self._path(name, folder))
+            schemas[name] = rows.schema.jsonValue()
+        folders = self._merged([*state["folders"], {"name": folder, "size": 0}], schemas)
+        replace_file(self.spark, f"{self.root}/state.json", json.dumps({"epoch": epoch, "folders": folders, "schemas": schemas}))
 
     def current(self, name: str) -> DataFrame:
         """For each batch, the rows of the latest committed rebuild that covered it."""
-        commits = self._committed()
-        outs = [c["outputs"][name] for c in commits if name in c["outputs"]]
-        if not outs:
+        state = self.state()
+        if name not in state["schemas"]:
             raise LookupError(f"{name} has no committed rows yet")
-        rows = self._union(outs)
-        coverage = self._union([c["coverage"] for c in commits])
-        latest = coverage.groupBy(self.key).agg(F.max("_epoch").alias("_latest"))
-        return rows.join(latest, self.key).where(F.col("_epoch") == F.col("_latest")).drop("_epoch", "_latest")
+        return self._latest(name, [f["name"] for f in state["folders"]], state["schemas"]).drop("_epoch")
+
+    def _path(self, table: str, folder: str) -> str:
+        return f"{self.root}/{table}/folder={folder}"
+
+    def _read(self, table: str, folders: list[str], schemas: dict) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(schemas[table])).option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*[self._path(table, f) for f in folders]).drop("folder")
+
+    def _latest(self, name: str, folders: list[str], schemas: dict) -> DataFrame:
+        covered = self._read(COVERED, folders, schemas).groupBy(self.key).agg(F.max("_epoch").alias("_epoch"))
+        return covered if name == COVERED else self._read(name, folders, schemas).join(covered, [self.key, "_epoch"], "left_semi")
+
+    def _merged(self, folders: list[dict], schemas: dict) -> list[dict]:
+        """Merge folders of one size while there are `merge_at` of them; returns the folders that then count."""
+        size = 0
+        while len(full := [f["name"] for f in folders if f["size"] == size]) >= self.merge_at:
+            merged = f"merged-{uuid.uuid4().hex}"
+            write_bucketed(self._read(ARRIVED, full, schemas), self._path(ARRIVED, merged))
+            for name in schemas.keys() - {ARRIVED}:
+                self._latest(name, full, schemas).hint("rebalance").write.parquet(self._path(name, merged))
+            size += 1
+            folders = [f for f in folders if f["name"] not in full] + [{"name": merged, "size": size}]
+        return folders
