@@ -8,7 +8,9 @@ labelled documents that neither has learned from, and their evidence is added
 up, as for two views that are independent given the answer.
 
 Both are logistic regressions over hashed yes-or-no features. They learn on the
-driver from a sample of bounded size and score all documents in parallel.
+driver from a sample of bounded size and score all documents in parallel. Of the
+words, only those count whose frequency clearly differs between good and other
+documents; rare words would let the classifier learn its sample by heart.
 """
 
 from __future__ import annotations
@@ -29,16 +31,35 @@ ROUNDS = 2
 CONFIDENCE = 0.97
 MIN_QUALITY = 0.5
 
-FEATURES = 1 << 17
+FEATURES = 1 << 20
+
+# By how many standard errors a word's share of good documents and of others must differ.
+MIN_DEVIATION = 6.0
+
 _FIRST_PASSES = 5
 _PENALTY = 1e-5
 _CAPITALS = bytes(range(0x41, 0x5B))
 _SIGNS = bytes(range(0x21, 0x30)) + bytes(range(0x3A, 0x41)) + bytes(range(0x5B, 0x61)) + bytes(range(0x7B, 0x7F))
+_SIGNS_TO_SPACES = bytes.maketrans(_SIGNS, b" " * len(_SIGNS))
+_ANY_TEXT = crc32(b"") % FEATURES
 
 
 def word_features(text: bytes) -> list[int]:
-    """One feature for each distinct word as it stands."""
-    return [crc32(word) % FEATURES for word in {*text.split(), b""}]
+    """One feature for each distinct word, as it stands and in lower case without signs, and one for any text."""
+    return [crc32(word) % FEATURES for word in {*text.split(), *text.lower().translate(_SIGNS_TO_SPACES).split(), b""}]
+
+
+def telling_features(rows: list[np.ndarray], good: np.ndarray, min_deviation: float = MIN_DEVIATION) -> np.ndarray:
+    """Marks the features that good and other documents hold clearly more or less often, and the one of any text."""
+    held = np.zeros((2, FEATURES))
+    for features, answer in zip(rows, good):
+        held[int(answer), np.unique(features)] += 1
+    sizes = np.array([len(good) - np.sum(good), np.sum(good)], float)
+    share = held.sum(axis=0) / len(good)
+    error = np.sqrt(share * (1 - share) * (1 / sizes).sum())
+    telling = abs(held[1] / sizes[1] - held[0] / sizes[0]) > min_deviation * error
+    telling[_ANY_TEXT] = True
+    return telling
 
 
 def page_features(text: bytes, source: str | None, lang: str | None) -> list[int]:
@@ -57,7 +78,7 @@ def page_features(text: bytes, source: str | None, lang: str | None) -> list[int
 class View:
     """A linear classifier, with the slope and intercept that calibrate its margins.
 
-    `seen` holds how far each weight has been moved, for learning on.
+    `seen` holds how far each weight has been moved, for learning on; it is empty once that is done.
     """
 
     weights: np.ndarray
@@ -71,15 +92,17 @@ class View:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Both views and the log-odds of a good document."""
+    """Both views, the words that count, and the log-odds of a good document."""
 
     words: View
     page: View
+    telling: np.ndarray
     prior: float
 
     def chance(self, text: bytes, source: str | None, lang: str | None) -> float:
         evidence = -self.prior
-        for view, features in ((self.words, word_features(text)), (self.page, page_features(text, source, lang))):
+        words = np.array(word_features(text))
+        for view, features in ((self.words, words[self.telling[words]]), (self.page, page_features(text, source, lang))):
             evidence += view.slope * view.margin(features) + view.intercept
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, evidence))))
 
@@ -156,6 +179,8 @@ def train(
     labelled, unlabelled = np.flatnonzero((answers >= 0) & ~held_out), np.flatnonzero(answers < 0)
     if len(set(answers[labelled])) < 2 or len(set(answers[held_out])) < 2:
         return None
+    telling = telling_features([views["words"][i] for i in labelled], answers[labelled])
+    views["words"] = [row[telling[row]] for row in views["words"]]
     pick = lambda name, at: [views[name][i] for i in at]
     models = {name: _fit(pick(name, labelled), answers[labelled], _FIRST_PASSES) for name in views}
     for _ in range(rounds):
@@ -167,7 +192,8 @@ def train(
     checked = answers[held_out] == 1
     for name, model in models.items():
         _calibrate(model, np.array([model.margin(row) for row in pick(name, np.flatnonzero(held_out))]), checked)
-    return QualityModel(models["words"], models["page"], _log_odds((checked.sum() + 1) / (len(checked) + 2)))
+        model.seen = np.empty(0, np.float32)
+    return QualityModel(models["words"], models["page"], telling, _log_odds((checked.sum() + 1) / (len(checked) + 2)))
 
 
 def score(
