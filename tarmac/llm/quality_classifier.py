@@ -8,9 +8,11 @@ labelled documents that neither has learned from, and their evidence is added
 up, as for two views that are independent given the answer.
 
 Both are logistic regressions over hashed yes-or-no features. They learn on the
-driver from a sample of bounded size and score all documents in parallel. Of the
-words, only those count whose frequency clearly differs between good and other
-documents; rare words would let the classifier learn its sample by heart.
+driver from a sample of bounded size and score all documents in parallel. Beside
+whole words, parts of words are features, since an ending or compound can hide
+a telling stem. Only those words and parts count whose frequency clearly differs
+between good documents and those with one fault, within a language or over all;
+rare ones would let the classifier learn its sample by heart.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +34,12 @@ ROUNDS = 2
 CONFIDENCE = 0.97
 MIN_QUALITY = 0.5
 
-FEATURES = 1 << 20
+FEATURES = 1 << 21
+PART_LENGTHS = (5, 7)
+FAULTS = ("quality = 0", "toxic = 1")
 
-# By how many standard errors a word's share of good documents and of others must differ.
-MIN_DEVIATION = 6.0
+# How clearly the shares of good and of faulty documents must differ, as the root of the likelihood ratio statistic.
+MIN_DEVIATION = 5.0
 
 _FIRST_PASSES = 5
 _PENALTY = 1e-5
@@ -44,20 +49,52 @@ _SIGNS_TO_SPACES = bytes.maketrans(_SIGNS, b" " * len(_SIGNS))
 _ANY_TEXT = crc32(b"") % FEATURES
 
 
-def word_features(text: bytes) -> list[int]:
-    """One feature for each distinct word, as it stands and in lower case without signs, and one for any text."""
-    return [crc32(word) % FEATURES for word in {*text.split(), *text.lower().translate(_SIGNS_TO_SPACES).split(), b""}]
+def word_features(text: bytes) -> np.ndarray:
+    """Features of a text's words, as they stand and in lower case without signs, of their parts, and one for any text.
 
-
-def telling_features(rows: list[np.ndarray], good: np.ndarray, min_deviation: float = MIN_DEVIATION) -> np.ndarray:
-    """Marks the features that good and other documents hold clearly more or less often, and the one of any text."""
-    held = np.zeros((2, FEATURES))
-    for features, answer in zip(rows, good):
-        held[int(answer), np.unique(features)] += 1
-    sizes = np.array([len(good) - np.sum(good), np.sum(good)], float)
-    share = held.sum(axis=0) / len(good)
-    error = np.sqrt(share * (1 - share) * (1 / sizes).sum())
-    telling = abs(held[1] / sizes[1] - held[0] / sizes[0]) > min_deviation * error
+    Parts are as many bytes long as `PART_LENGTHS` says, may reach over the edge of a word and can be repeated.
+    """
+    plain = text.lower().translate(_SIGNS_TO_SPACES).split()
+    words = [crc32(word) % FEATURES for word in {*text.split(), *plain, b""}]
+    signs = np.frombuffer(b" %b " % b" ".join(plain), np.uint8).astype(np.uint32)
+    found = [np.array(words, np.int32)]
+    parts = np.zeros(len(signs), np.uint32)
+    for i in range(min(len(signs), max(PART_LENGTHS))):
+        parts = (parts[: len(signs) - i] ^ signs[i:]) * np.uint32(0x01000193)
+        if i + 1 in PART_LENGTHS:
+            found.append(((parts ^ (parts >> 15)) % FEATURES).astype(np.int32))
+    return np.concatenate(found)
+
+
+def _deviation(held: np.ndarray, size: int, other_held: np.ndarray, other_size: int) -> np.ndarray:
+    """Root of the likelihood ratio statistic for two groups that hold features equally often."""
+    share = (held + other_held) / (size + other_size)
+    total = np.zeros(len(held))
+    for seen, n in ((held, size), (other_held, other_size)):
+        for count, expected in ((seen, n * share), (n - seen, n * (1 - share))):
+            total += count * np.log(np.where(count > 0, count, 1) / np.where(count > 0, expected, 1))
+    return np.sqrt(2 * np.maximum(total, 0))
+
+
+def telling_features(rows: list[np.ndarray], good: np.ndarray, faults: np.ndarray, langs: np.ndarray, min_deviation: float = MIN_DEVIATION) -> np.ndarray:
+    """Marks the features that good documents and those with a fault hold clearly more or less often, and the one of any text.
+
+    `faults` has a column for each fault. Each is compared within every language and over all.
+    """
+    def held(chosen: np.ndarray) -> np.ndarray:
+        counts = np.zeros(FEATURES)
+        for i in np.flatnonzero(chosen):
+            counts[rows[i]] += 1
+        return counts
+
+    telling = np.zeros(FEATURES, bool)
+    for within in [np.ones(len(good), bool), *(langs == lang for lang in np.unique(langs))]:
+        fine = within & (good == 1)
+        held_by_fine = held(fine)
+        for fault in faults.T:
+            faulty = within & fault & (good == 0)
+            if fine.any() and faulty.any():
+                telling |= _deviation(held_by_fine, fine.sum(), held(faulty), faulty.sum()) > min_deviation
     telling[_ANY_TEXT] = True
     return telling
 
@@ -101,8 +138,8 @@ class QualityModel:
 
     def chance(self, text: bytes, source: str | None, lang: str | None) -> float:
         evidence = -self.prior
-        words = np.array(word_features(text))
-        for view, features in ((self.words, words[self.telling[words]]), (self.page, page_features(text, source, lang))):
+        words = word_features(text)
+        for view, features in ((self.words, np.unique(words[self.telling[words]])), (self.page, page_features(text, source, lang))):
             evidence += view.slope * view.margin(features) + view.intercept
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, evidence))))
 
@@ -153,9 +190,10 @@ def _sample(rows: DataFrame, most: int) -> DataFrame:
 
 def train(
     docs: DataFrame, labels: DataFrame, text: str = "text", source: str = "source", lang: str = "lang", doc_id: str = "doc_id",
-    good: str = "quality = 1 AND toxic = 0", max_labelled: int = MAX_LABELLED, max_pool: int = MAX_POOL, rounds: int = ROUNDS, confidence: float = CONFIDENCE,
+    good: str = "quality = 1 AND toxic = 0", faults: tuple[str, ...] = FAULTS, max_labelled: int = MAX_LABELLED, max_pool: int = MAX_POOL, rounds: int = ROUNDS, confidence: float = CONFIDENCE,
 ) -> QualityModel | None:
-    """Learn from labelled documents; `good` says over the labels which ones to accept.
+    """Learn from labelled documents; `good` says over the labels which ones to accept,
+    and `faults` what can be wrong with the others.
 
     Uses about `max_labelled` labelled and `max_pool` unlabelled documents. A
     fifth of the labelled ones is kept for calibration. Rows with null labels
@@ -163,23 +201,31 @@ def train(
     Returns None if the labels don't hold both answers.
     """
     known = (
-        labels.select(F.col(doc_id).alias("id"), F.expr(good).cast("int").alias("good")).where("id IS NOT NULL AND good IS NOT NULL")
-        .groupBy("id").agg(F.min("good").alias("good"))
+        labels.select(F.col(doc_id).alias("id"), F.expr(good).cast("int").alias("good"), F.array(*[F.coalesce(F.expr(f), F.lit(False)) for f in faults]).alias("faults"))
+        .where("id IS NOT NULL AND good IS NOT NULL")
+        .groupBy("id").agg(F.min("good").alias("good"), F.array(*[F.max(F.col("faults")[i]) for i in range(len(faults))]).alias("faults"))
     )
     pool = docs.select(F.col(doc_id).alias("id")).where("id IS NOT NULL").join(known, "id", "left_anti")
-    chosen = _sample(known, max_labelled).unionByName(_sample(pool, max_pool).withColumn("good", F.lit(-1)))
+    chosen = _sample(known, max_labelled).unionByName(_sample(pool, max_pool).select("id", F.lit(-1).alias("good"), F.array(*[F.lit(False)] * len(faults)).alias("faults")))
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text"), F.col(source).cast("string").alias("source"), F.col(lang).cast("string").alias("lang"))
     features = map_rows(
-        texts.join(chosen, "id").select("text", "source", "lang", "good", F.xxhash64("id").alias("place")),
-        "place long, good int, words array<int>, page array<int>", lambda: lambda t, s, l, g, p: (p, g, word_features(t or b""), page_features(t or b"", s, l)),
+        texts.join(chosen, "id").select("text", "source", "lang", "good", "faults", F.xxhash64("id").alias("place")),
+        "place long, good int, faults array<boolean>, lang string, words array<int>, page array<int>",
+        lambda: lambda t, s, l, g, f, p: (p, g, f, l or "", np.unique(word_features(t or b"")), page_features(t or b"", s, l)),
     ).toArrow().sort_by("place")
+    return _learn(features, rounds, confidence)
+
+
+def _learn(features: pa.Table, rounds: int, confidence: float) -> QualityModel | None:
+    """Both views, from the features of labelled and unlabelled documents in random order."""
     answers = features["good"].to_numpy()
     views = {name: [row.values.to_numpy() for row in features[name]] for name in ("words", "page")}
     held_out = (answers >= 0) & (np.arange(len(answers)) % 5 == 0)
     labelled, unlabelled = np.flatnonzero((answers >= 0) & ~held_out), np.flatnonzero(answers < 0)
     if len(set(answers[labelled])) < 2 or len(set(answers[held_out])) < 2:
         return None
-    telling = telling_features([views["words"][i] for i in labelled], answers[labelled])
+    faults, langs = np.array(features["faults"].to_pylist(), bool), np.array(features["lang"].to_pylist())
+    telling = telling_features([views["words"][i] for i in labelled], answers[labelled], faults[labelled], langs[labelled])
     views["words"] = [row[telling[row]] for row in views["words"]]
     pick = lambda name, at: [views[name][i] for i in at]
     models = {name: _fit(pick(name, labelled), answers[labelled], _FIRST_PASSES) for name in views}

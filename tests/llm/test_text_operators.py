@@ -205,6 +205,19 @@ def test_classifier_keeps_good_documents_it_has_not_seen(spark, data_root):
     assert quality_classifier.train(docs, labels.where("false")) is None
 
 
+def test_toxic_stems_are_learned_in_a_rare_language(spark, stock):
+    """The texts are made up: toxic ones hold compounds of one stem, hardly any of them twice."""
+    rng = random.Random(3)
+    toxic = lambda i: i % 8 == 0
+    insults = lambda: " ".join("grumbat" + "".join(rng.choices("klmnopqrs", k=6)) for _ in range(5))
+    texts = [words(rng, 60, stock) + (" " + insults() if toxic(i) else "") for i in range(800)]
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") < 400, "xx").otherwise("en"))
+    labels = spark.createDataFrame([(i, 1, int(toxic(i))) for i in range(800) if i % 16 < 12 and i % 3], "doc_id long, quality int, toxic int")
+    scored = quality_classifier.score(docs, quality_classifier.train(docs, labels)).join(labels, "doc_id", "left_anti").collect()
+    accepted = {answer: [r["accepted"] for r in scored if toxic(r["doc_id"]) == answer] for answer in (True, False)}
+    assert sum(accepted[True]) < 0.1 * len(accepted[True]) and sum(accepted[False]) > 0.9 * len(accepted[False])
+
+
 def test_every_document_gets_a_token_count(spark, data_root):
     counts = jobs.document_token_counts(spark, os.path.join(data_root, "sf0.001"))
     assert counts.count() == 200 and counts.where("n_tokens < n_words").count() == 0
