@@ -1,7 +1,7 @@
 """Ready-to-run text jobs over a folder of Parquet tables.
 
 Each takes a `SparkSession` and the folder that holds `documents`, `pages`,
-`benchmark`, `labels` and `conversations`, works on the whole table and returns
+`benchmark`, `labels`, `conversations` and `embeddings`, works on the whole table and returns
 its result as a DataFrame. Jobs that need a tokenizer take the folder with the
 vocabulary files, by default from the environment variable TOKENIZER_DIR.
 """
@@ -14,12 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm import (
-    decontamination, language_id, line_frequency, near_duplicates, piece_encoding, quality_classifier, repeated_passages, token_counts, warc_archives,
+    decontamination, language_id, line_frequency, near_duplicates, piece_encoding, quality_classifier, repeated_passages, sequence_packing, token_counts,
+    warc_archives, whitening,
 )
+from tarmac.llm.shared import written
 from tarmac.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_PIECES = "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def vocabulary_path(folder: str | None, name: str) -> str:
@@ -85,3 +88,21 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
     """How many greedy word pieces every document has."""
     vocabulary = token_counts.read_vocabulary(spark, vocabulary_path(tokenizers, WORD_PIECES))
     return token_counts.count_tokens(read_table(spark, folder, "documents"), vocabulary)
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens and an end token, packed into sequences of at most 4096 tokens."""
+    tokenizer = sequence_packing.read_tokenizer(spark, vocabulary_path(tokenizers, WORD_TOKENIZER))
+    pieces = sequence_packing.token_pieces(read_table(spark, folder, "documents"), tokenizer)
+    return sequence_packing.pack_pieces(pieces)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of all usable embeddings on their 32 main components, scaled to unit variance.
+
+    Entries are taken in steps of 1/64 and moved up by a million, so that sums are exact whole numbers.
+    """
+    usable = whitening.usable_vectors(read_table(spark, folder, "embeddings"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1_000_000)
+    vectors = written(usable.select("vec_id", steps.alias("vector")), "vectors")
+    return whitening.component_rows(vectors, whitening.fit(vectors))
