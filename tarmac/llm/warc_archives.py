@@ -36,7 +36,8 @@ RECORDS = "record_id string, record_type string, target_uri string, refers_to st
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    """The store and the place in it; Arrow knows the stores that Hadoop calls s3a and s3n as s3."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", path))
 
 
 def _record(record_id: str, url: str | None, payload: bytes, digest: str, refers_to: str | None, date: str) -> bytes:
@@ -138,7 +139,7 @@ class _Reader:
 
 def _parsed(record: bytes) -> dict:
     head, _, block = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    fields = {name: value.strip() for name, _, value in (line.partition(":") for line in head.decode().split("\r\n")[1:])}
     http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
     revisit = fields["WARC-Type"] == "revisit"
     length = re.search(rb"(?i)\r\nContent-Length: *(\d+)", http)
@@ -157,6 +158,8 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
     its digest and length are those that its headers give for the full payload.
     """
     ranges = archives.where("bytes > 0").select("path", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
+    # One task for each range; without a number Spark would put the short list of ranges into a single task.
+    tasks = archives.agg(F.sum(F.ceil(F.col("bytes") / range_bytes))).first()[0] or 1
     names = [part.split(" ")[0] for part in RECORDS.split(", ")]
     schema = pa.schema(list(zip(names, [pa.string()] * 5 + [pa.int64(), pa.binary()])))
 
@@ -174,7 +177,7 @@ def read_archives(archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFr
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition(F.xxhash64("path", "start")).mapInArrow(read, RECORDS)
+    return ranges.repartition(int(tasks)).mapInArrow(read, RECORDS)
 
 
 def archived_pages(records: DataFrame) -> DataFrame:
