@@ -14,6 +14,8 @@ from itertools import chain, islice
 import numpy as np
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tarmac.llm.shared import map_row_groups
 
@@ -107,6 +109,21 @@ class WordTableEncoder:
         return self.library.decode(ids.tolist()) if len(ids) else ""
 
 
+def document_ids(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """Replace the text by `ids` (array of int); a null or empty text has none.
+
+    All rows and other columns are kept; a column named `ids` is replaced.
+    """
+    others = [F.col("`" + c.replace("`", "``") + "`") for c in docs.columns if c not in (text, "ids")]
+    rows = docs.select(text, F.struct(*others).alias("document"))
+
+    def new_function():
+        encoder = WordTableEncoder(model)
+        return lambda rows: list(zip([document for _, document in rows], encoder.encode([text or "" for text, _ in rows])))
+
+    return map_row_groups(rows, StructType([rows.schema["document"]]).add("ids", ArrayType(IntegerType())), new_function).select("document.*", "ids")
+
+
 def encode_documents(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """Add `ids` (array of int) and `decoded`, the text that the ids decode to.
 

@@ -31,6 +31,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarmac.llm.shared import map_rows, written
 
@@ -157,7 +158,7 @@ def remove_repeated(docs: DataFrame, text: str = "text", length: int = LENGTH, t
     cut can fall inside a character. A null text is empty. Repeated rows are
     copies of each other like any other texts; null ids do no harm.
     """
-    rest = [c for c in docs.columns if c != text]
+    rest = [F.col("`" + c.replace("`", "``") + "`") for c in docs.columns if c != text]
     rows = docs.select(
         F.col(text).cast("binary").alias("text"), F.struct(*rest).alias("document"), F.xxhash64(*rest, text).alias("row")
     )
@@ -186,11 +187,8 @@ def remove_repeated(docs: DataFrame, text: str = "text", length: int = LENGTH, t
 
     within = parsed.select("row", F.explode("repeats").alias("r")).select("row", "r.*")
     spans = copied.unionByName(shared).unionByName(within).groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    document = rows.schema["document"].dataType.simpleString()
-    return map_rows(
-        rows.join(spans, "row", "left").select("text", "document", "spans"),
-        f"document {document}, kept binary, n_bytes long, n_removed long, spans array<struct<start: int, end: int>>", lambda: _cut,
-    )
+    cut = StructType.fromDDL("kept binary, n_bytes long, n_removed long, spans array<struct<start: int, end: int>>")
+    return map_rows(rows.join(spans, "row", "left").select("text", "document", "spans"), StructType([rows.schema["document"], *cut]), lambda: _cut)
 
 
 def whole_characters(kept: str) -> Column:

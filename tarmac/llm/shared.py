@@ -45,7 +45,7 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def map_rows(df: DataFrame, schema: str, new_function: Callable[[], Callable[..., tuple]]) -> DataFrame:
+def map_rows(df: DataFrame, schema: str | StructType, new_function: Callable[[], Callable[..., tuple]]) -> DataFrame:
     """Apply a function to every row and return a row of `schema` for each.
 
     `new_function` runs once per task and returns the function that gets the
@@ -60,12 +60,12 @@ def map_rows(df: DataFrame, schema: str, new_function: Callable[[], Callable[...
     return map_row_groups(df, schema, new_group_function)
 
 
-def map_row_groups(df: DataFrame, schema: str, new_function: Callable[[], Callable[[list[tuple]], list[tuple]]]) -> DataFrame:
+def map_row_groups(df: DataFrame, schema: str | StructType, new_function: Callable[[], Callable[[list[tuple]], list[tuple]]]) -> DataFrame:
     """Like `map_rows` for a function that takes a list of rows and returns as many.
 
     A group ends once the first column's texts exceed `GROUP_LENGTH` together.
     """
-    arrow = _arrow_schema(schema, df.sparkSession)
+    arrow = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = new_function()
@@ -87,7 +87,7 @@ def _batch(rows: list[tuple], arrow: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, arrow)], schema=arrow)
 
 
-def _arrow_schema(schema: str, spark: SparkSession) -> pa.Schema:
+def _arrow_schema(schema: str | StructType) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    return to_arrow_schema(StructType.fromDDL(schema))
+    return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
