@@ -228,10 +228,10 @@ def train(
         return features
 
     id_type = texts.schema["id"].dataType.simpleString()
-    features = written(
-        map_rows(texts.select("text", "source", "lang", "id"), f"id {id_type}, source string, lang string, words array<int>, page array<int>", new_function), "page-features"
-    )
-    return _learn(features.join(chosen, "id").toArrow().sort_by("place"), features.join(known, "id", "left_anti"), rounds, confidence)
+    found = map_rows(texts.select("text", "source", "lang", "id"), f"id {id_type}, source string, lang string, words array<int>, page array<int>", new_function)
+    # Joined once with all labels, as every round reads the unlabelled rows.
+    features = written(found.join(known.select("id", F.lit(True).alias("labelled")), "id", "left"), "page-features")
+    return _learn(features.join(chosen, "id").toArrow().sort_by("place"), features.where("labelled IS NULL"), rounds, confidence)
 
 
 def _arrays(rows: pa.Table, name: str) -> list[np.ndarray]:
