@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import settings
-from tarmac.operators import analysis, fare_model, gates, marts, rules, staging
-from tarmac.plans import end_to_end, replay, runs
+from tarmac.operators import analysis, connections, fare_levels, fare_model, gates, lookup_matching, marts, rules, staging
+from tarmac.plans import end_to_end, gated_load, replay, runs
 from tarmac.sinks import fact as fact_sink
 from tarmac.sinks import publish as pub
 from tarmac.sources import extracts, seeds
@@ -131,9 +131,12 @@ def reject_breakdown_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_rate_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """Each batch's reject rate and its pass/fail decision at the default threshold."""
+    """Each batch's reject rate and its pass/fail decision at the default threshold.
+
+    Stores all rejects and stages only the batches that pass (runs the writes when called).
+    """
     t = _tables(spark, folder)
-    return gates.reject_rate_gate(t.landing, _rejects(t), settings.REJECT_RATE_THRESHOLD)
+    return gated_load.stage_passing(spark, pub.new_run_dir(spark, "reject_rate_gate"), t.landing, t.airports, t.allowed_values)
 
 
 def batch_row_accounting(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,8 +215,12 @@ def fare_discrepancy_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_checks(spark: SparkSession, folder: str) -> DataFrame:
-    """The 32 typed-column checks of every batch with staged rows."""
-    return gates.column_checks(_fact(_tables(spark, folder)))
+    """The 32 typed-column checks of every batch with staged rows.
+
+    Writes staging and loads only the batches that pass into the fact (runs the writes when called).
+    """
+    staged = _published(spark, "stg_flights", _fact(_tables(spark, folder)))
+    return gated_load.load_passing(spark, pub.new_run_dir(spark, "column_checks"), staged)
 
 
 def batch_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -349,14 +356,21 @@ def pending_reruns(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ seeds
 
 
+def _published_lookup(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    t = _tables(spark, folder)
+    root = pub.new_run_dir(spark, "lookups")
+    seeds.publish_lookups(spark, root, t.airports, t.allowed_values)
+    return pub.read_published(spark, root, "lookups", name)
+
+
 def seed_airports(spark: SparkSession, folder: str) -> DataFrame:
-    """The validated airport lookup (raises on an empty or key-repeating seed; validates eagerly)."""
-    return seeds.seed_airports(_tables(spark, folder).airports)
+    """Validate and publish both lookups together and return the airports (raises if either seed is empty or repeats a key)."""
+    return _published_lookup(spark, folder, "ref_airports")
 
 
 def seed_allowed_values(spark: SparkSession, folder: str) -> DataFrame:
-    """The validated category domains (raises on an empty or key-repeating seed; validates eagerly)."""
-    return seeds.seed_allowed_values(_tables(spark, folder).allowed_values)
+    """Validate and publish both lookups together and return the category domains (raises if either seed is empty or repeats a key)."""
+    return _published_lookup(spark, folder, "ref_allowed_values")
 
 
 # ------------------------------------------------------------------ publishing
@@ -370,30 +384,24 @@ def fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """
     t = _tables(spark, folder)
     root = pub.new_run_dir(spark, "fact_load")
-    fact_sink.load_fact(spark, root, staging.build_staging(t.landing, t.airports, t.allowed_values))
+    fact_sink.load_fact(spark, root, _published(spark, "stg_flights", _fact(t)))
     return fact_sink.read_fact(spark, root)
 
 
-def schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The columns of the loaded fact table, as stored, against the 25-column contract."""
-    t = _tables(spark, folder)
-    root = pub.new_run_dir(spark, "schema_drift")
-    fact_sink.load_fact(spark, root, staging.build_staging(t.landing, t.airports, t.allowed_values))
-    return fact_sink.schema_drift(spark, fact_sink.live_fact_columns(spark, root))
-
-
 def full_refresh_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the staging table twice (a rerun) and return the published contents.
 
     The rerun replaces the first version instead of adding to it, so the
-    result holds each staged record once. Runs the writes when called.
+    result holds each staged record once. Staging is derived once and published
+    again from the first version. Runs the writes when called.
     """
     t = _tables(spark, folder)
     root = pub.new_run_dir(spark, "full_refresh_publish")
-    staged = staging.build_staging(t.landing, t.airports, t.allowed_values)
+    staged = _fact(t)
     for _ in range(2):
         pub.publish(spark, root, {"stg_flights": staged}, group="staging", audit_column="loaded_at")
-    return pub.read_published(spark, root, "staging", "stg_flights").drop("loaded_at")
+        staged = pub.read_published(spark, root, "staging", "stg_flights").drop("loaded_at")
+    return staged
 
 
 def build_kpi_marts(spark: SparkSession, folder: str) -> DataFrame:
@@ -474,6 +482,43 @@ def airline_price_index(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.airline_price_index(_fact(_tables(spark, folder)))
 
 
+def lookup_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest known code or label for every unknown one."""
+    t = _tables(spark, folder)
+    return lookup_matching.lookup_suggestions(analysis.lookup_gaps(t.landing, t.airports, t.allowed_values), t.airports, t.allowed_values)
+
+
+def fare_quantile_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Store daily fare sketches and answer months and the whole period from them (writes when called)."""
+    sketches = _published(spark, "daily_fare_sketches", fare_levels.daily_fare_sketches(_fact(_tables(spark, folder))))
+    return fare_levels.fares_by_period(sketches)
+
+
+def fare_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings and fares at every level of airline, route, class and season."""
+    return fare_levels.fare_cube(_fact(_tables(spark, folder)))
+
+
+def fare_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """The day on which each route and class most clearly moved to a new fare level."""
+    return fare_levels.fare_level_shifts(_fact(_tables(spark, folder)))
+
+
+def fare_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean records whose fare is far from their route's and class's median."""
+    return fare_levels.fare_outliers(_published(spark, "stg_flights", _fact(_tables(spark, folder))))
+
+
+def connecting_flights(spark: SparkSession, folder: str) -> DataFrame:
+    """The cheapest one-stop connection per route and departure date."""
+    return connections.connecting_flights(_published(spark, "stg_flights", _fact(_tables(spark, folder))))
+
+
+def cheapest_connections(spark: SparkSession, folder: str) -> DataFrame:
+    """The lowest fare between any two airports with at most two changes."""
+    return connections.cheapest_connections(_published(spark, "stg_flights", _fact(_tables(spark, folder))))
+
+
 def predict_fares(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted fares of every fifth record, learned from the others (trains when called)."""
     fact = _published(spark, "stg_flights", _fact(_tables(spark, folder)))

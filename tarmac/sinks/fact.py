@@ -10,9 +10,12 @@ failed load leaves the previous fact readable.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tarmac.schemas import FACT_COLUMNS
+from tarmac.schemas import FACT_COLUMNS, MONEY
 from tarmac.sinks import publish as pub
 
 FACT_GROUP = "fact"
@@ -87,3 +90,48 @@ def load_fact(spark: SparkSession, root: str, staging: DataFrame, batch_id: str
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
     """The current fact table in contract order (audit column left out)."""
     return pub.read_published(spark, root, FACT_GROUP, FACT_TABLE).select(*FACT_COLUMNS)
+
+
+# Columns that follow from others, each from those before it.
+DERIVED = {
+    "total_fare_computed_bdt": "base_fare_bdt + tax_surcharge_bdt",
+    "fare_variance_bdt": "total_fare_reported_bdt - total_fare_computed_bdt",
+}
+
+
+def in_contract_layout(stored: DataFrame) -> DataFrame:
+    """A drifted fact table's rows with the contract's columns in order.
+
+    Extra columns go, and missing ones are restored if they follow from others;
+    `SchemaDrift` names those that can't be.
+    """
+    for name, expression in DERIVED.items():
+        if name not in stored.columns:
+            stored = stored.withColumn(name, F.expr(expression).try_cast(MONEY))
+    if lost := [c for c in FACT_COLUMNS if c not in stored.columns]:
+        raise SchemaDrift("these columns can't be restored: " + ", ".join(lost))
+    return stored.select(*FACT_COLUMNS)
+
+
+def migrate_tables(spark: SparkSession, root: str, stored: dict[str, str]) -> DataFrame:
+    """Bring stored fact tables (name -> path) into one new fact and report how each had drifted.
+
+    The new fact is published whole and only if it holds all their rows; the
+    stored tables are only read. Per table: `missing_columns`, `extra_columns`,
+    `order_differs` (judged if the names agree), and `migrated_rows` with the
+    sums of three fares.
+    """
+    tables = {name: spark.read.parquet(path) for name, path in stored.items()}
+    rows = functools.reduce(DataFrame.unionByName, [in_contract_layout(table).withColumn("table_name", F.lit(name)) for name, table in tables.items()])
+    fares = ["base_fare_bdt", "tax_surcharge_bdt", "total_fare_computed_bdt"]
+    found = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("migrated_rows"), *[F.sum(c).alias(c) for c in fares])
+    load_fact(spark, root, rows.drop("table_name"))
+    drift = []
+    for name, table in tables.items():
+        missing, extra = [c for c in FACT_COLUMNS if c not in table.columns], [c for c in table.columns if c not in FACT_COLUMNS]
+        drift.append((name, missing, extra, not missing and not extra and table.columns != FACT_COLUMNS))
+    report = spark.createDataFrame(drift, "table_name string, missing_columns array<string>, extra_columns array<string>, order_differs boolean")
+    return report.join(found, "table_name", "left").select(
+        *report.columns, F.coalesce("migrated_rows", F.lit(0)).cast("long").alias("migrated_rows"),
+        *[F.coalesce(c, F.lit(0)).cast("decimal(22,2)").alias(c) for c in fares],
+    )
