@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import settings
-from tarmac.operators import analysis, connections, fare_levels, fare_model, gates, lookup_matching, marts, rules, staging
+from tarmac.operators import (
+    analysis, connections, fare_levels, fare_model, gates, lookup_matching, marts, resends, rules, staging, value_patterns,
+)
 from tarmac.plans import end_to_end, gated_load, replay, runs
 from tarmac.sinks import fact as fact_sink
 from tarmac.sinks import publish as pub
@@ -488,6 +490,23 @@ def lookup_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return lookup_matching.lookup_suggestions(analysis.lookup_gaps(t.landing, t.airports, t.allowed_values), t.airports, t.allowed_values)
 
 
+def near_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that repeat an earlier one of their batch except for one or two values (writes when called)."""
+    hashed = resends.hashed_records(_tables(spark, folder).landing)
+    return resends.near_duplicate_records(hashed, _published(spark, "record_fingerprints", resends.fingerprints(hashed)))
+
+
+def reject_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of values that are far more common among rejected records (writes when called)."""
+    t = _tables(spark, folder)
+    return value_patterns.reject_patterns(_published(spark, "combination_counts", value_patterns.combination_counts(t.landing, _rejects(t))))
+
+
+def name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every pair of text columns, how often equal left values come with different right values."""
+    return value_patterns.name_conflicts(_tables(spark, folder).landing)
+
+
 def fare_quantile_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily fare sketches and answer months and the whole period from them (writes when called)."""
     sketches = _published(spark, "daily_fare_sketches", fare_levels.daily_fare_sketches(_fact(_tables(spark, folder))))

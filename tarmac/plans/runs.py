@@ -19,6 +19,10 @@ from tarmac.operators import gates, rules, staging
 from tarmac.schemas import RECORD_COLUMNS, ROW_KEY, STAGING_COLUMNS
 from tarmac.sources import extracts as ext
 
+# 23 places: the product with a batch's count of records then fits a decimal without rounding.
+EXACT_THRESHOLD = "decimal(24,23)"
+
+
 def all_records(landing: DataFrame, extracts: DataFrame) -> DataFrame:
     """Every batch's records: landed batches as landed, extracts as parsed from their lines."""
     return landing.select(*ROW_KEY, *RECORD_COLUMNS).unionByName(ext.csv_landing(extracts))
@@ -58,8 +62,7 @@ def validate_run_requests(runs: DataFrame, landing: DataFrame, extracts: DataFra
         .when(F.col("_known").isNull(), F.lit("missing_file"))
         .alias("problem"),
         # Exact threshold for the gate decision (no binary floating point).
-        F.when(thr_ok, F.coalesce(thr_val, F.lit(str(settings.REJECT_RATE_THRESHOLD)).cast("decimal(38,10)")))
-        .cast("decimal(11,10)")
+        F.when(thr_ok, F.coalesce(thr_val.try_cast(EXACT_THRESHOLD), F.lit(str(settings.REJECT_RATE_THRESHOLD)).cast(EXACT_THRESHOLD)))
         .alias("_threshold_exact"),
         "requested_at",
     )
@@ -96,7 +99,7 @@ def _status(checked: DataFrame) -> DataFrame:
     rejected = F.coalesce(F.col("rejected_rows"), F.lit(0))
     # Exact: rejected <= threshold * landed, with the threshold as a decimal.
     passes_rate = (landed > 0) & (
-        rejected.cast("decimal(20,0)") <= landed.cast("decimal(20,0)") * F.col("_threshold_exact")
+        rejected.cast("decimal(13,0)") <= landed.cast("decimal(13,0)") * F.col("_threshold_exact")
     )
     status = (
         F.when(problem.isin("bad_fare_tolerance", "bad_reject_rate_threshold"), F.lit("refused"))
