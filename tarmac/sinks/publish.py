@@ -87,19 +87,6 @@ def _write_atomically(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not move the pointer into place at {path}")
 
 
-def replace_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write `text` as the file's whole content; readers see the old text or the new one."""
-    fs, target = _fs(spark, path)
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    target = fs.makeQualified(target)
-    new = f"{path}.{uuid.uuid4().hex}"
-    _write_atomically(spark, new, text)
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    context = hadoop.FileContext.getFileContext(target.toUri(), spark.sparkContext._jsc.hadoopConfiguration())
-    context.rename(fs.makeQualified(hadoop.Path(new)), target, options)
-
-
 def new_version() -> str:
     """A version name that sorts by creation time, from one reading of the clock in UTC."""
     seconds, rest = divmod(time.time_ns(), 1_000_000_000)

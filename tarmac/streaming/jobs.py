@@ -22,7 +22,7 @@ from tarmac.operators import gates, marts, rules, staging
 from tarmac.plans import runs as run_plans
 from tarmac.sinks import publish
 from tarmac.sources import extracts as ext
-from tarmac.streaming.upsert import BatchUpsert, bucket_of, write_bucketed
+from tarmac.streaming.upsert import BatchUpsert, by_bucket
 
 
 def _start(stream: DataFrame, sink: BatchUpsert, trigger: dict | None) -> StreamingQuery:
@@ -217,9 +217,8 @@ def start_replay_runs(
     rules.quarantine(records, airports, allowed_values).write.parquet(rejects)
     rejects = spark.read.parquet(rejects)
     known, judged = _judge_batches(spark, root, records, rejects, landing, extracts, allowed_values)
-    clean = staging.clean_from_rejects(records, rejects).withColumn("_bucket", bucket_of("batch_id"))
-    write_bucketed(clean, f"{root}/clean/{start}")
-    clean = spark.read.schema(clean.schema).parquet(f"{root}/clean/{start}")
+    by_bucket(staging.clean_from_rejects(records, rejects)).write.parquet(f"{root}/clean/{start}")
+    clean = spark.read.parquet(f"{root}/clean/{start}")
 
     def rebuild(requests: DataFrame, buckets: list[int]) -> dict[str, DataFrame]:
         runs = run_plans.judge_runs(run_plans.validate_run_requests(requests, known, known), judged)

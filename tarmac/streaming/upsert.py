@@ -1,45 +1,33 @@
-"""Exactly-once, batch-keyed upserts for Structured Streaming.
+"""Results per batch, kept exact while a batch's records stream in.
 
 Fare records arrive as a stream, but most results are properties of a whole
 batch (duplicate occurrence numbers, reject rates, staged rows), and a batch's
 records may span micro-batches and arrive out of row order. `BatchUpsert` is a
 `foreachBatch` sink that makes those results exact:
 
-1. Each micro-batch's rows are written to a folder of their own, in a fixed
-   number of buckets by a hash of the batch id.
-2. The batches that it touched are rebuilt from all rows stored for them, with
-   the ordinary batch operators. Only their buckets are read.
-3. The rebuilt rows are written beside a list of the batches that they cover.
-4. One small state file is replaced. It names the last epoch and the folders
-   that count, so an epoch replayed after a restart is skipped and what a
-   failed attempt wrote is never read.
-
-Of each batch, readers see the rows of the latest rebuild that covered it.
-
-Once `merge_at` folders of one size have gathered, they are merged into one of
-the next size, without the rows that later rebuilds replaced. So a row is
-rewritten a few times at most, and the folders to read grow with the logarithm
-of the number of micro-batches. Merged folders stay on disk; those that the
-state file doesn't name can be deleted while the stream is stopped.
+1. Each micro-batch's rows are published as the part of the arrivals table that
+   belongs to its epoch.
+2. The batches that it touched are rebuilt from all their rows with the ordinary
+   batch operators, and replace what was loaded for them before.
+
+An epoch that Spark replays after a restart replaces its own part and loads the
+same rows again, so nothing counts twice. Every micro-batch adds a folder to each
+table; triggers of minutes rather than seconds keep their number small.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from tarmac.sinks.publish import read_text, replace_file
+from tarmac.sinks import batches, publish
 
 BUCKETS = 64
-MERGE_AT = 8
-
 ARRIVED = "arrived"
-COVERED = "covered"
+RESULTS = "results"
 
 # rebuild(all rows of the touched batches, the buckets they are in) -> outputs
 Rebuild = Callable[[DataFrame, list[int]], dict[str, DataFrame]]
@@ -49,80 +37,30 @@ def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def write_bucketed(df: DataFrame, path: str) -> None:
-    """Write `df` in one folder per `_bucket`; large buckets are split over tasks and files."""
-    df.hint("rebalance", F.col("_bucket")).write.partitionBy("_bucket").parquet(path)
+def by_bucket(df: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """The rows with their batch's `_bucket`, gathered so that a reader of a few buckets skips most row groups."""
+    return df.withColumn("_bucket", bucket_of("batch_id", buckets)).hint("rebalance", F.col("_bucket")).sortWithinPartitions("_bucket")
 
 
 class BatchUpsert:
-    """A `foreachBatch` function that stores input and upserts rebuilt results by batch."""
+    """A `foreachBatch` function that stores input and replaces the results of the batches it touches."""
 
-    def __init__(
-        self, spark: SparkSession, root: str, rebuild: Rebuild, schema: StructType,
-        key: str = "batch_id", buckets: int = BUCKETS, merge_at: int = MERGE_AT,
-    ):
+    def __init__(self, spark: SparkSession, root: str, rebuild: Rebuild, schema: StructType, buckets: int = BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.rebuild = rebuild
         self.schema = schema
-        self.key = key
         self.buckets = buckets
-        self.merge_at = merge_at
-
-    def state(self) -> dict:
-        """The last committed epoch, the folders that count with their sizes, and the tables' schemas."""
-        text = read_text(self.spark, f"{self.root}/state.json")
-        return json.loads(text) if text else {"epoch": -1, "folders": [], "schemas": {}}
 
     def __call__(self, micro: DataFrame, epoch: int) -> None:
-        state = self.state()
-        if epoch <= state["epoch"]:
-            return
-        schemas = {
-            ARRIVED: StructType(self.schema.fields).add("_bucket", IntegerType()).jsonValue(),
-            COVERED: StructType().add(self.key, StringType()).add("_epoch", "long").jsonValue(),
-        }
-        folder = f"{epoch}-{uuid.uuid4().hex}"
-        write_bucketed(micro.withColumn("_bucket", bucket_of(self.key, self.buckets)), self._path(ARRIVED, folder))
-        new = self._read(ARRIVED, [folder], schemas)
-        touched = new.select(self.key).distinct()
+        written = publish.publish(self.spark, self.root, {f"{ARRIVED}/epoch={epoch}": by_bucket(micro, self.buckets)}, group=ARRIVED)
+        new = self.spark.read.parquet(*written.values())
+        touched = new.select("batch_id").distinct()
         buckets = [r["_bucket"] for r in new.select("_bucket").distinct().collect()]
-        stored = self._read(ARRIVED, [f["name"] for f in state["folders"]] + [folder], schemas)
-        records = stored.where(F.col("_bucket").isin(buckets)).join(touched, self.key, "left_semi").select(self.schema.names)
-
-        for name, df in {**self.rebuild(records, buckets), COVERED: touched}.items():
-            rows = df.withColumn("_epoch", F.lit(epoch).cast("long"))
-            rows.write.parquet(self._path(name, folder))
-            schemas[name] = rows.schema.jsonValue()
-        folders = self._merged([*state["folders"], {"name": folder, "size": 0}], schemas)
-        replace_file(self.spark, f"{self.root}/state.json", json.dumps({"epoch": epoch, "folders": folders, "schemas": schemas}))
+        stored = publish.read_published(self.spark, self.root, ARRIVED, ARRIVED).where(F.col("_bucket").isin(buckets))
+        records = stored.join(touched, "batch_id", "left_semi").select(self.schema.names)
+        batches.replace_batches(self.spark, self.root, RESULTS, self.rebuild(records, buckets), touched)
 
     def current(self, name: str) -> DataFrame:
-        """For each batch, the rows of the latest committed rebuild that covered it."""
-        state = self.state()
-        if name not in state["schemas"]:
-            raise LookupError(f"{name} has no committed rows yet")
-        return self._latest(name, [f["name"] for f in state["folders"]], state["schemas"]).drop("_epoch")
-
-    def _path(self, table: str, folder: str) -> str:
-        return f"{self.root}/{table}/folder={folder}"
-
-    def _read(self, table: str, folders: list[str], schemas: dict) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(schemas[table])).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(*[self._path(table, f) for f in folders]).drop("folder")
-
-    def _latest(self, name: str, folders: list[str], schemas: dict) -> DataFrame:
-        covered = self._read(COVERED, folders, schemas).groupBy(self.key).agg(F.max("_epoch").alias("_epoch"))
-        return covered if name == COVERED else self._read(name, folders, schemas).join(covered, [self.key, "_epoch"], "left_semi")
-
-    def _merged(self, folders: list[dict], schemas: dict) -> list[dict]:
-        """Merge folders of one size while there are `merge_at` of them; returns the folders that then count."""
-        size = 0
-        while len(full := [f["name"] for f in folders if f["size"] == size]) >= self.merge_at:
-            merged = f"merged-{uuid.uuid4().hex}"
-            write_bucketed(self._read(ARRIVED, full, schemas), self._path(ARRIVED, merged))
-            for name in schemas.keys() - {ARRIVED}:
-                self._latest(name, full, schemas).hint("rebalance").write.parquet(self._path(name, merged))
-            size += 1
-            folders = [f for f in folders if f["name"] not in full] + [{"name": merged, "size": size}]
-        return folders
+        """The rows of each batch's latest rebuild."""
+        return batches.read_batches(self.spark, self.root, RESULTS, name)

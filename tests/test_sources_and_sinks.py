@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import builders as B
 import pytest
@@ -150,45 +151,34 @@ def test_reconciliation_failures(spark):
     assert out["bookings_sum"] is False
 
 
-def _fixture_rows():
-    """32 made-up records: 14 clean, then one planted defect each, ending with two clean variants."""
-    rows = [dict(B.CLEAN, airline=f"Air {i % 3}", total_fare_bdt=str(1150 + i), base_fare_bdt=str(1000 + i)) for i in range(14)]
-    planted = [
-        {"destination_code": "", "destination_name": ""},
-        {"base_fare_bdt": "-10", "total_fare_bdt": "140"},
-        {"tax_surcharge_bdt": "n/a"},
-        {"airline": "   "},
-        {"total_fare_bdt": "9999"},
-        {"arrival_datetime": "2025-01-01 08:00:00"},
-        {"destination_code": "AAA"},
-        {"total_fare_bdt": ""},
-        {"days_before_departure": "-2"},
-        {"departure_datetime": "soon"},
-        {"travel_class": "Steerage"},
-        {"source_code": "ZZZ"},
-        dict(rows[0]),
-        {"aircraft_type": ""},
-        {"duration_hrs": "long"},
-        {"duration_hrs": "99.5"},
-        {"days_before_departure": "ten"},
-        dict(rows[2], aircraft_type="Other Jet"),
-    ]
-    return rows + [dict(B.CLEAN, **p) for p in planted]
+# Faults made up for these tests, each with the rules that it breaks; two records break two rules.
+FAULTS = [
+    ({"base_fare_bdt": "12k", "days_before_departure": "-3"}, ["NON_NUMERIC_FARE", "NEGATIVE_LEAD_TIME"]),
+    ({"source_code": "BBB", "seasonality": "Monsoon"}, ["SELF_ROUTE", "UNKNOWN_CATEGORY"]),
+    ({"arrival_datetime": "2025-05-01 08:00:00"}, ["ARRIVAL_BEFORE_DEPARTURE"]),
+    ({"duration_hrs": "0"}, ["IMPLAUSIBLE_DURATION"]),
+    ({"days_before_departure": "104"}, ["DUPLICATE_ROW"]),
+    ({"days_before_departure": "104"}, ["DUPLICATE_ROW"]),
+]
+CLEAN_COUNT = 18
+
+
+def _mixed_rows():
+    """Clean records that differ in their lead time, with the faulty ones after them."""
+    return [{"days_before_departure": str(100 + i)} for i in range(CLEAN_COUNT)] + [fault for fault, _ in FAULTS]
 
 
 def test_end_to_end_at_two_thresholds(spark, scratch_dir):
-    rows = _fixture_rows()
-    assert len(rows) == 32
-    land = B.landing(spark, rows)
+    land = B.landing(spark, _mixed_rows())
     root = os.path.join(scratch_dir, "warehouse")
-    loose = end_to_end.run_end_to_end(spark, root, land, B.airports(spark), B.allowed_values(spark), reject_rate_threshold=0.6)
+    loose = end_to_end.run_end_to_end(spark, root, land, B.airports(spark), B.allowed_values(spark), reject_rate_threshold=0.25)
     assert loose.status == "loaded"
-    assert (loose.landed_rows, loose.rejected_rows, loose.loaded_rows) == (32, 16, 16)
-    assert len(loose.reject_breakdown) == 12
-    assert fact_sink.read_fact(spark, root).count() == 16
-    strict = end_to_end.run_end_to_end(spark, root, land, B.airports(spark), B.allowed_values(spark), reject_rate_threshold=0.05)
-    assert strict.status == "blocked" and strict.reject_rate == 0.5
-    assert fact_sink.read_fact(spark, root).count() == 16
+    assert (loose.landed_rows, loose.rejected_rows, loose.loaded_rows) == (CLEAN_COUNT + len(FAULTS), len(FAULTS), CLEAN_COUNT)
+    assert dict(loose.reject_breakdown) == Counter(code for _, codes in FAULTS for code in codes)
+    assert fact_sink.read_fact(spark, root).count() == CLEAN_COUNT
+    strict = end_to_end.run_end_to_end(spark, root, land, B.airports(spark), B.allowed_values(spark), reject_rate_threshold=0.24)
+    assert strict.status == "blocked" and strict.reject_rate == 0.25
+    assert fact_sink.read_fact(spark, root).count() == CLEAN_COUNT
     marts_now = pub.current_versions(spark, root, end_to_end.MART_GROUP)
     assert sorted(marts_now) == sorted(end_to_end.build_marts(fact_sink.read_fact(spark, root)))
 
@@ -233,7 +223,7 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 
 def test_a_second_identical_run_changes_nothing(spark, scratch_dir):
-    land = B.landing(spark, _fixture_rows())
+    land = B.landing(spark, _mixed_rows())
     root = os.path.join(scratch_dir, "warehouse")
     first = end_to_end.run_end_to_end(spark, root, land, B.airports(spark), B.allowed_values(spark), reject_rate_threshold=0.6)
     fact_once = sorted(tuple(r) for r in fact_sink.read_fact(spark, root).collect())

@@ -71,10 +71,16 @@ def test_run_requests_in_two_parts(spark, scratch_dir):
     same(jobs.current_pending_reruns(spark, f"{scratch_dir}/reruns/job"), runs.pending_reruns(t.runs, *inputs))
 
 
-def test_folders_are_merged_and_epochs_count_once(spark, scratch_dir):
-    new_sink = lambda: BatchUpsert(spark, scratch_dir, lambda rows, _: {"sizes": rows.groupBy("batch_id").count()}, rows.schema, merge_at=2)
+def test_a_replayed_epoch_counts_once(spark, scratch_dir):
+    new_sink = lambda: BatchUpsert(spark, scratch_dir, lambda rows, _: {"sizes": rows.groupBy("batch_id").count().where("count <> 3")}, rows.schema)
     rows = spark.createDataFrame([("a",), ("b",)], "batch_id string")
-    for epoch in (0, 1, 1, 2, 3, 3, 4):
+    sizes = lambda: {r["batch_id"]: r["count"] for r in new_sink().current("sizes").collect()}
+    for epoch in (0, 1, 1):
         new_sink()(rows if epoch % 2 else rows.where("batch_id = 'a'"), epoch)
-    assert {r["batch_id"]: r["count"] for r in new_sink().current("sizes").collect()} == {"a": 5, "b": 2}
-    assert [f["size"] for f in new_sink().state()["folders"]] == [2, 0]
+    assert sizes() == {"a": 2, "b": 1}
+    # A batch whose rebuild ends empty loses its earlier rows.
+    new_sink()(rows.where("batch_id = 'a'"), 2)
+    assert sizes() == {"b": 1}
+    new_sink()(rows, 3)
+    new_sink()(rows, 3)
+    assert sizes() == {"a": 4, "b": 2}
