@@ -6,7 +6,7 @@ import datetime as dt
 
 import builders as b
 from tarmac.operators import analysis, fare_model, staging
-from tarmac.plans import replay
+from tarmac.plans import replay, runs
 from tarmac.sinks import batches
 from tarmac.sources.tables import FareTables
 
@@ -79,3 +79,19 @@ def test_fares_are_predicted_for_anything(spark):
     assert all(1000 <= fare <= 5019 for _, fare in got) and len(got) == 41
     assert all(abs(fare - {"Economy": 1010, "Business": 5010}[c]) < 200 for c, fare in got if c)
     assert {r["predicted_fare_bdt"] for r in fare_model.predict_fares(staged.where("false"), staged).collect()} == {1.0}
+
+
+def test_thresholds_keep_their_digits(spark):
+    limits = {"r1": "0.05", "r2": "0.04999999999999", "r3": None, "r4": "1", "r5": "1.00000000000001"}
+    requests = spark.createDataFrame(
+        [(r, "b1", None, limit, "2025-01-01") for r, limit in limits.items()],
+        "run_id string, batch_id string, fare_tolerance string, reject_rate_threshold string, requested_at string",
+    )
+    known = requests.select("batch_id")
+    # One record of twenty is rejected: a rate of exactly 0.05.
+    outcomes = spark.createDataFrame(
+        [("b1", None, 20, 1, 19, False)],
+        "batch_id string, _header_passed boolean, landed_rows long, rejected_rows long, clean_rows long, _checks_failed boolean",
+    )
+    judged = runs.judge_runs(runs.validate_run_requests(requests, known, known), outcomes)
+    assert {r.run_id: r.status for r in judged.collect()} == {"r1": "loaded", "r2": "blocked", "r3": "loaded", "r4": "loaded", "r5": "refused"}
