@@ -120,6 +120,15 @@ def test_connections_equal_all_pairs_of_flights(fact, rows):
     assert {tuple(r)[:3]: (r["connection_fare_bdt"], r["via_code"], r["direct_fare_bdt"]) for r in got} == {k: (*v, direct.get(k)) for k, v in best.items()}
 
 
+def test_few_flights_of_a_busy_route_are_joined(spark):
+    rng, noon = random.Random(3), dt.datetime(2025, 5, 1, 12)
+    leg = lambda i, source, destination, departure: Row("b", i, "A", source, destination, "e", "r", departure, departure + dt.timedelta(hours=1), Decimal(rng.randint(1_000, 90_000)), False, False)
+    first = [leg(i, "A", "B", noon + dt.timedelta(seconds=20 * i)) for i in range(500)]
+    second = [leg(i, "B", "C", noon + dt.timedelta(hours=3, seconds=20 * i)) for i in range(500)]
+    pairs = connections.possible_connections(spark.createDataFrame(first + second, FACT), 1, 6)
+    assert 0 < pairs.count() < 1_000
+
+
 def test_cheapest_paths_equal_all_paths(spark):
     rng = random.Random(8)
     prices = {pair: Decimal(rng.choice([0, 1, 2, 2, 3, 9])) for pair in itertools.permutations("ABCDEFG", 2) if rng.random() < 0.35}
