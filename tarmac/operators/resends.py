@@ -8,7 +8,9 @@ are all alike cost no more than others.
 
 Only records that could have a partner get fingerprints: the columns form three
 groups, and two differences leave at least one group whole. A record that shares
-no whole group with another one is dropped before.
+no whole group with another one is dropped before. That search moves one number
+per record and group; the hashes of all columns follow only once, to the records
+that are left.
 """
 
 from __future__ import annotations
@@ -25,9 +27,14 @@ GROUPS = 3
 BUCKET = ["batch_id", "left_out", "print_a", "print_b"]
 
 
-def _value_hashes(seed: int) -> Column:
+def _value_hashes() -> Column:
     """One hash per column, telling NULL from an empty text."""
-    return F.array(*[F.xxhash64(F.lit(seed + i), F.col(c).isNull(), F.col(c)) for i, c in enumerate(RECORD_COLUMNS)])
+    return F.array(*[F.xxhash64(F.lit(i), F.col(c).isNull(), F.col(c)) for i, c in enumerate(RECORD_COLUMNS)])
+
+
+def _second_hashes(hashes: str) -> Column:
+    """A further hash of each column, made from the first, so that combinations of columns get 128 bits."""
+    return F.transform(hashes, lambda h: F.xxhash64(F.lit(1000), h))
 
 
 def _xor(values: list[Column]) -> Column:
@@ -46,25 +53,29 @@ def _choices(group: int) -> list[tuple[int, int]]:
 
 def hashed_records(landing: DataFrame) -> DataFrame:
     """Every record's key, the hashes of its values, and two hashes of the whole record."""
-    hashes = landing.select(*ROW_KEY, _value_hashes(0).alias("a"), _value_hashes(1000).alias("b"))
-    return hashes.select("*", _whole("a").alias("text_a"), _whole("b").alias("text_b"))
+    hashes = landing.select(*ROW_KEY, _value_hashes().alias("a")).withColumn("b", _second_hashes("a"))
+    return hashes.select(*ROW_KEY, "a", _whole("a").alias("text_a"), _whole("b").alias("text_b"))
+
+
+def sharing_a_group(hashed: DataFrame) -> DataFrame:
+    """(batch_id, raw_row_num, group_no) of the records that share a whole group of columns with a different record."""
+    group_hash = lambda g: F.xxhash64("batch_id", F.lit(g), *[F.col("a")[i] for i in range(g, len(RECORD_COLUMNS), GROUPS)])
+    parts = F.array(*[F.struct(F.lit(g).alias("group_no"), group_hash(g).alias("group_hash")) for g in range(GROUPS)])
+    grouped = hashed.select(*ROW_KEY, "text_a", F.inline(parts))
+    shared = grouped.groupBy("group_hash").agg(F.min("text_a").alias("lowest"), F.max("text_a").alias("highest")).where("lowest <> highest")
+    return grouped.join(shared, "group_hash", "left_semi").select(*ROW_KEY, "group_no")
 
 
 def fingerprints(hashed: DataFrame) -> DataFrame:
     """For each distinct record that may have a near duplicate, a fingerprint per choice of columns left out."""
-    texts = hashed.groupBy("batch_id", "text_a", "text_b").agg(
-        F.min("raw_row_num").alias("first_row"), F.any_value("a").alias("a"), F.any_value("b").alias("b")
-    )
-    group_hash = lambda g: _xor([F.col("a")[i] for i in range(g, len(RECORD_COLUMNS), GROUPS)])
-    grouped = texts.withColumn("part", F.explode(F.array(*[F.struct(F.lit(g).alias("no"), group_hash(g).alias("hash")) for g in range(GROUPS)])))
-    grouped = grouped.select("*", F.col("part.no").alias("group_no"), F.col("part.hash").alias("group_hash")).drop("part")
-    keys = ["batch_id", "group_no", "group_hash"]
-    shared = grouped.groupBy(*keys).count().where("count > 1").select(*keys)
+    grouped = hashed.join(sharing_a_group(hashed), ROW_KEY).groupBy("batch_id", "text_a", "text_b", "group_no").agg(
+        F.min("raw_row_num").alias("first_row"), F.any_value("a").alias("a")
+    ).withColumn("b", _second_hashes("a"))
     choices = F.array(*[F.array(*[F.array(F.lit(i), F.lit(j)) for i, j in _choices(g)]) for g in range(GROUPS)])
     rest = lambda text, hashes: F.when(
         F.col("left_out")[0] == F.col("left_out")[1], F.col(text).bitwiseXOR(F.col(hashes)[F.col("left_out")[0]])
     ).otherwise(_xor([F.col(text), F.col(hashes)[F.col("left_out")[0]], F.col(hashes)[F.col("left_out")[1]]]))
-    return grouped.join(shared, keys, "left_semi").withColumn("left_out", F.explode(choices[F.col("group_no")])).select(
+    return grouped.withColumn("left_out", F.explode(choices[F.col("group_no")])).select(
         "batch_id", "text_a", "text_b", "first_row", "left_out", rest("text_a", "a").alias("print_a"), rest("text_b", "b").alias("print_b")
     )
 

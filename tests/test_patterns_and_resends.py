@@ -50,6 +50,14 @@ def test_near_duplicates_equal_all_pairs(spark, scratch_dir, seed):
     assert got == want and {len(columns) for _, columns in want.values()} == {1, 2}
 
 
+def test_the_search_for_partners_moves_no_hashes_of_columns(spark):
+    rows = [{}, {}, {"airline": "Two Air"}, {c: str(i) for i, c in enumerate(RECORD_COLUMNS)}]
+    hashed = resends.hashed_records(b.landing(spark, rows))
+    found = resends.sharing_a_group(hashed)
+    assert found.columns == ["batch_id", "raw_row_num", "group_no"]
+    assert {tuple(r) for r in found.collect()} == {("b1", row, group) for row in (1, 2, 3) for group in (1, 2)}
+
+
 def test_every_choice_of_columns_belongs_to_one_whole_group():
     choices = [c for g in range(resends.GROUPS) for c in resends._choices(g)]
     assert len(choices) == len(set(choices)) == 17 + 17 * 16 // 2
