@@ -79,9 +79,9 @@ def start_reject_rate_gate(
     return _start(stream, sink, trigger), sink
 
 
-def fare_by_airline_partials(fact: DataFrame) -> DataFrame:
-    """Per (batch, airline) sums, extremes and counts: the mergeable state of the airline mart."""
-    return fact.groupBy("batch_id", "airline").agg(
+def mart_partials(fact: DataFrame) -> DataFrame:
+    """Per (batch, route, airline) counts, sums, extremes and smallest names: the mergeable state of both marts."""
+    return fact.groupBy("batch_id", "source_code", "destination_code", "airline").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.sum("total_fare_reported_bdt").alias("sum_total"),
         F.min("total_fare_reported_bdt").alias("min_total"),
@@ -89,6 +89,8 @@ def fare_by_airline_partials(fact: DataFrame) -> DataFrame:
         F.sum("base_fare_bdt").alias("sum_base"),
         F.sum("tax_surcharge_bdt").alias("sum_tax"),
         F.count_if(F.col("has_fare_discrepancy")).alias("flagged"),
+        F.min("source_name").alias("source_name"),
+        F.min("destination_name").alias("destination_name"),
     )
 
 
@@ -119,16 +121,6 @@ def fare_by_airline_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
-def route_partials(fact: DataFrame) -> DataFrame:
-    """Per (batch, route, airline) counts, fare sums and smallest names: the routes mart's state."""
-    return fact.groupBy("batch_id", "source_code", "destination_code", "airline").agg(
-        F.count(F.lit(1)).alias("bookings"),
-        F.sum("total_fare_reported_bdt").alias("sum_total"),
-        F.min("source_name").alias("source_name"),
-        F.min("destination_name").alias("destination_name"),
-    )
-
-
 def popular_routes_from_partials(partials: DataFrame) -> DataFrame:
     """The ranked routes mart from its partials (airline counts are exact distinct counts)."""
     fact_like = partials.groupBy("source_code", "destination_code").agg(
@@ -158,20 +150,18 @@ def start_marts(
 ) -> tuple[StreamingQuery, BatchUpsert]:
     """Per-batch partial aggregates of the airline and route marts, kept exact as records arrive."""
 
-    def rebuild(recs: DataFrame, _: list[int]) -> dict[str, DataFrame]:
-        fact = staging.build_staging(recs, airports, allowed_values)
-        return {"fare_by_airline": fare_by_airline_partials(fact), "routes": route_partials(fact)}
-
-    sink = BatchUpsert(_spark(stream), root, rebuild, stream.schema)
+    sink = BatchUpsert(
+        _spark(stream), root, lambda recs, _: {"fares": mart_partials(staging.build_staging(recs, airports, allowed_values))}, stream.schema
+    )
     return _start(stream, sink, trigger), sink
 
 
 def current_fare_by_airline(sink: BatchUpsert) -> DataFrame:
-    return fare_by_airline_from_partials(sink.current("fare_by_airline"))
+    return fare_by_airline_from_partials(sink.current("fares"))
 
 
 def current_popular_routes(sink: BatchUpsert) -> DataFrame:
-    return popular_routes_from_partials(sink.current("routes"))
+    return popular_routes_from_partials(sink.current("fares"))
 
 
 # ------------------------------------------------------------------ extracts

@@ -8,7 +8,8 @@ records may span micro-batches and arrive out of row order. `BatchUpsert` is a
 1. Each micro-batch's rows are published as the part of the arrivals table that
    belongs to its epoch.
 2. The batches that it touched are rebuilt from all their rows with the ordinary
-   batch operators, and replace what was loaded for them before.
+   batch operators, and replace what was loaded for them before. Of earlier
+   epochs only those are read that hold rows of these batches.
 
 An epoch that Spark replays after a restart replaces its own part and loads the
 same rows again, so nothing counts twice. Every micro-batch adds a folder to each
@@ -55,12 +56,21 @@ class BatchUpsert:
     def __call__(self, micro: DataFrame, epoch: int) -> None:
         written = publish.publish(self.spark, self.root, {f"{ARRIVED}/epoch={epoch}": by_bucket(micro, self.buckets)}, group=ARRIVED)
         new = self.spark.read.parquet(*written.values())
-        touched = new.select("batch_id").distinct()
+        # One row per batch is small enough to send to every task; the arrivals then stay where they are.
+        touched = F.broadcast(new.select("batch_id").distinct())
         buckets = [r["_bucket"] for r in new.select("_bucket").distinct().collect()]
-        stored = publish.read_published(self.spark, self.root, ARRIVED, ARRIVED).where(F.col("_bucket").isin(buckets))
+        stored = self.spark.read.parquet(*self._epochs_with(touched, buckets)).where(F.col("_bucket").isin(buckets))
         records = stored.join(touched, "batch_id", "left_semi").select(self.schema.names)
         batches.replace_batches(self.spark, self.root, RESULTS, self.rebuild(records, buckets), touched)
 
+    def _epochs_with(self, touched: DataFrame, buckets: list[int]) -> list[str]:
+        """The folders of the epochs in which rows of the touched batches arrived."""
+        epoch = F.regexp_extract("_metadata.file_path", r"/epoch=(\d+)/v=[^/]*/[^/]*$", 1)
+        arrived = publish.read_published(self.spark, self.root, ARRIVED, ARRIVED).where(F.col("_bucket").isin(buckets)).select("batch_id", epoch.alias("epoch"))
+        found = arrived.join(touched, "batch_id", "left_semi").select("epoch").distinct().collect()
+        folders = publish.current_versions(self.spark, self.root, ARRIVED)
+        return [folders[f"{ARRIVED}/epoch={r['epoch']}"] for r in found]
+
     def current(self, name: str) -> DataFrame:
         """The rows of each batch's latest rebuild."""
         return batches.read_batches(self.spark, self.root, RESULTS, name)
