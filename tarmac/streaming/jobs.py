@@ -176,10 +176,22 @@ def start_land_extracts(stream: DataFrame, root: str, trigger: dict | None = Non
 # ------------------------------------------------------------------ runs
 
 
-def _judge_batches(spark: SparkSession, root: str, records: DataFrame, rejects: DataFrame, landing: DataFrame, extracts: DataFrame, allowed_values: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _records_and_rejects(spark: SparkSession, root: str, landing: DataFrame, extracts: DataFrame, airports: DataFrame, allowed_values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every batch's records and their reject records; extracts are parsed and records judged once, and stored."""
+    start = publish.new_version()
+    ext.csv_landing(extracts).write.parquet(f"{root}/landed/{start}")
+    landed = spark.read.parquet(f"{root}/landed/{start}")
+    records = landing.select(*landed.columns).unionByName(landed)
+    rules.quarantine(records, airports, allowed_values).write.parquet(f"{root}/rejects/{start}")
+    return records, spark.read.parquet(f"{root}/rejects/{start}")
+
+
+def _judge_batches(
+    spark: SparkSession, root: str, records: DataFrame, rejects: DataFrame, landing: DataFrame, extracts: DataFrame, allowed_values: DataFrame, clean: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Write down which batches exist and how each fares, one row a batch, and read both back."""
     batch_ids = landing.select("batch_id").unionByName(extracts.select("batch_id")).distinct()
-    outcomes = run_plans.batch_outcomes(records, rejects, extracts, allowed_values)
+    outcomes = run_plans.batch_outcomes(records, rejects, extracts, allowed_values, clean)
     publish.publish(spark, root, {"batch_ids": batch_ids, "batch_outcomes": outcomes}, group="judged")
     known, judged = (publish.read_published(spark, root, "judged", name) for name in ("batch_ids", "batch_outcomes"))
     return known, judged
@@ -200,15 +212,11 @@ def start_replay_runs(
     buckets. A micro-batch then reads only the buckets of the batches it names.
     """
     spark = _spark(stream)
-    start = publish.new_version()
-    records, rejects = f"{root}/records/{start}", f"{root}/rejects/{start}"
-    run_plans.all_records(landing, extracts).write.parquet(records)
-    records = spark.read.parquet(records)
-    rules.quarantine(records, airports, allowed_values).write.parquet(rejects)
-    rejects = spark.read.parquet(rejects)
-    known, judged = _judge_batches(spark, root, records, rejects, landing, extracts, allowed_values)
-    by_bucket(staging.clean_from_rejects(records, rejects)).write.parquet(f"{root}/clean/{start}")
-    clean = spark.read.parquet(f"{root}/clean/{start}")
+    records, rejects = _records_and_rejects(spark, root, landing, extracts, airports, allowed_values)
+    stored = f"{root}/clean/{publish.new_version()}"
+    by_bucket(staging.clean_from_rejects(records, rejects)).write.parquet(stored)
+    clean = spark.read.parquet(stored)
+    known, judged = _judge_batches(spark, root, records, rejects, landing, extracts, allowed_values, clean.drop("_bucket"))
 
     def rebuild(requests: DataFrame, buckets: list[int]) -> dict[str, DataFrame]:
         runs = run_plans.judge_runs(run_plans.validate_run_requests(requests, known, known), judged)

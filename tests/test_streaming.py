@@ -5,10 +5,12 @@ from __future__ import annotations
 import builders as b
 import pytest
 from compare import normalized
+from pyspark.sql import functions as F
 from test_runs_and_reports import FIRST, LATER, tables
 
 from tarmac.operators import gates, marts, rules, staging
 from tarmac.plans import runs
+from tarmac.sinks import publish
 from tarmac.sources import extracts
 from tarmac.streaming import jobs
 from tarmac.streaming.upsert import BatchUpsert
@@ -84,3 +86,26 @@ def test_a_replayed_epoch_counts_once(spark, scratch_dir):
     new_sink()(rows, 3)
     new_sink()(rows, 3)
     assert sizes() == {"a": 4, "b": 2}
+
+
+def test_only_epochs_with_touched_batches_are_read_again(spark, scratch_dir):
+    read = []
+    rows = spark.createDataFrame([("a",), ("b",)], "batch_id string")
+    sink = BatchUpsert(spark, scratch_dir, lambda rows, _: read.append(len(rows.inputFiles())) or {"rows": rows}, rows.schema, buckets=1)
+    for epoch, batch in enumerate("aabb"):
+        sink(rows.where(F.col("batch_id") == batch), epoch)
+    assert read == [1, 2, 1, 2]
+    assert sorted(r["batch_id"] for r in sink.current("rows").collect()) == ["a", "a", "b", "b"]
+
+
+def test_both_marts_grow_from_one_table(spark, scratch_dir):
+    land, refs = landed(spark), (b.airports(spark), b.allowed_values(spark))
+    _, sink = arrive(spark, scratch_dir, [land], lambda stream, root: jobs.start_marts(stream, root, *refs, trigger=NOW))
+    tables = {name.partition("/")[0] for name in publish.current_versions(spark, sink.root, "results")}
+    assert tables == {"fares", "results_covered_batches"}
+
+
+def test_extracts_are_parsed_once_before_runs_are_judged(spark, scratch_dir):
+    t = tables(spark, FIRST)
+    arrive(spark, scratch_dir, [t.runs], lambda stream, root: jobs.start_pending_reruns(stream, root, t.landing, t.extracts, t.airports, t.allowed_values, NOW))
+    same(spark.read.parquet(f"{scratch_dir}/job/landed/*"), extracts.csv_landing(t.extracts))
