@@ -11,11 +11,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tarmac.operators import gates
 from tarmac.operators.numbering import number_within
-from tarmac.plans import end_to_end
+from tarmac.plans import end_to_end, replay
 from tarmac.sinks import fact as fact_sink
 from tarmac.sinks import publish as pub
 from tarmac.sources import extracts, seeds
-from tarmac.schemas import STAGING_COLUMNS
+from tarmac.schemas import HEADER_TO_COLUMN, STAGING_COLUMNS
 
 
 def test_csv_fields_quotes_and_short_long_records(spark):
@@ -245,3 +245,12 @@ def test_rate_gate_decides_on_the_unrounded_rate(spark):
     out = {r["batch_id"]: r for r in gates.reject_rate_gate(land, rej, 0.05).collect()}
     assert out["edge"]["passed"] and out["edge"]["reject_rate"] == 0.05
     assert not out["over"]["passed"]
+
+
+def test_a_file_that_lost_its_records_lands_none(spark, scratch_dir):
+    header = ",".join(HEADER_TO_COLUMN)
+    write = lambda folder, records: spark.createDataFrame([("b1", "\n".join([header, *records]))], "batch_id string, value string").write.partitionBy("batch_id").text(f"{scratch_dir}/{folder}")
+    write("first", ["Test Air,AAA"])
+    write("second", [])
+    assert replay.land_csv_folder(spark, f"{scratch_dir}/job", f"{scratch_dir}/first").count() == 1
+    assert replay.land_csv_folder(spark, f"{scratch_dir}/job", f"{scratch_dir}/second").count() == 0
