@@ -144,9 +144,10 @@ def fare_discrepancy(tolerance: Decimal | str | float | Column = settings.FARE_T
     # The flag and the sign hold for fares of any size; only the percent may not fit.
     wide_b, wide_x, wide_t = (F.col(f"_wide_{c}") for c in FARE_SOURCES)
     wide_s = wide_b + wide_x
-    pct = F.when(wide_s > 0, round_quotient((t - s) * ten10 * F.lit(100), s * ten10, 7, 3)).otherwise(
-        F.lit(0).cast("decimal(7,3)")
-    )
+    none = F.lit(0).cast("decimal(7,3)")
+    # Most fares agree exactly, and only the others need the long division.
+    gap = F.when(t == s, none).otherwise(round_quotient((t - s) * ten10 * F.lit(100), s * ten10, 7, 3))
+    pct = F.when(wide_s > 0, gap).otherwise(none)
     return {"has_fare_discrepancy": F.abs(wide_t - wide_s) > tol, "fare_variance_pct": pct}
 
 
