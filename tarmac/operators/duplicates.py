@@ -6,10 +6,11 @@ The first copy in `raw_row_num` order is kept; the n-th (n >= 2) is flagged.
 
 Plan, in three steps:
 
-1. Count copies per (batch, copy key) with a hash aggregate. The partial
-   aggregate runs before the shuffle, so even a group holding a third of all
-   rows leaves each map task as a single row.
-2. Join the records back to the groups with two or more copies, which also
+1. Hash every record once, deal the narrow (batch, row, copy key) tuples out
+   evenly and count copies per (batch, copy key) with a hash aggregate. The
+   partial aggregate runs before the groups are shuffled, so even a group
+   holding a third of all rows leaves each task as a single row.
+2. Join the tuples back to the groups with two or more copies, which also
    gives each its group's first row number (adaptive execution broadcasts the
    groups when their measured size allows, and splits a skewed partition
    otherwise).
@@ -35,7 +36,9 @@ def copy_key() -> Column:
     The SHA-256 digest of the 17 raw values as a JSON array, in which NULL
     stays apart from ''. Only the digest moves between machines, not the values.
     """
-    return F.unhex(F.sha2(F.to_json(F.array(*[F.col(c) for c in RECORD_COLUMNS])), 256))
+    digest = F.unhex(F.sha2(F.to_json(F.array(*[F.col(c) for c in RECORD_COLUMNS])), 256))
+    # A digest is never NULL. Spark can't tell, and would hash every record twice to make sure.
+    return F.coalesce(digest, F.lit(b""))
 
 
 def later_copies(landing: DataFrame) -> DataFrame:
@@ -45,7 +48,10 @@ def later_copies(landing: DataFrame) -> DataFrame:
     after the grouping only narrow (batch, first row, row) tuples move. This
     is all that excluding duplicates needs; occurrence numbers are extra.
     """
-    keyed = landing.select("batch_id", "raw_row_num", copy_key().alias(_GROUP))
+    # Counting and joining share this exchange, so records are read and hashed once. It deals
+    # by row, not by copy group, and its filter is what the join would else add on one side only.
+    numbered = landing.where(F.col("batch_id").isNotNull() & F.col("raw_row_num").isNotNull())
+    keyed = numbered.select("batch_id", "raw_row_num", copy_key().alias(_GROUP)).repartition("batch_id", "raw_row_num")
     groups = (
         keyed.groupBy("batch_id", _GROUP)
         .agg(F.count(F.lit(1)).alias("_copies"), F.min("raw_row_num").alias("_first_row"))

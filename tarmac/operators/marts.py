@@ -147,12 +147,24 @@ def approx_kpi_bookings_by_airline(fact: DataFrame, rsd: float = 0.01) -> DataFr
     )
 
 
-def _routes(fact: DataFrame, airlines) -> DataFrame:
-    g = fact.groupBy("source_code", "destination_code").agg(
+def routes_by_text(fact: DataFrame) -> DataFrame:
+    """Bookings and fare sum of every route, airline and pair of airport names.
+
+    The smallest of several texts can only be found in sorted rows. With all
+    texts as keys the fact is added up in hash tables, and few rows are left to sort.
+    """
+    return fact.groupBy("source_code", "destination_code", "airline", "source_name", "destination_name").agg(
+        F.count(F.lit(1)).alias("bookings"), F.sum("total_fare_reported_bdt").alias("sum_total")
+    )
+
+
+def ranked_routes(by_text: DataFrame, airlines) -> DataFrame:
+    """The ranked routes from the rows of `routes_by_text`; `airlines` counts the airlines of a route."""
+    g = by_text.groupBy("source_code", "destination_code").agg(
         F.min("source_name").alias("source_name"),
         F.min("destination_name").alias("destination_name"),
-        F.count(F.lit(1)).alias("bookings"),
-        F.sum("total_fare_reported_bdt").alias("_sum_total"),
+        F.sum("bookings").alias("bookings"),
+        F.sum("sum_total").alias("_sum_total"),
         airlines.alias("_airlines"),
     )
     # A global ordering, but over grouped routes only (one row per route).
@@ -173,14 +185,19 @@ def _routes(fact: DataFrame, airlines) -> DataFrame:
 
 def kpi_popular_routes(fact: DataFrame) -> DataFrame:
     """Every directed route ranked by bookings, then source code, then destination code."""
-    return _routes(fact, F.count_distinct("airline")).select(
+    return popular_routes(routes_by_text(fact))
+
+
+def popular_routes(by_text: DataFrame) -> DataFrame:
+    """The routes mart from the rows of `routes_by_text` (airlines are counted exactly)."""
+    return ranked_routes(by_text, F.count_distinct("airline")).select(
         *MART_ROUTES[:-1], F.col("_airlines").cast("int").alias("airlines_serving")
     )
 
 
 def approx_kpi_popular_routes(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """As `kpi_popular_routes`, with a HyperLogLog++ estimate of airlines per route."""
-    return _routes(fact, F.approx_count_distinct("airline", rsd)).select(
+    return ranked_routes(routes_by_text(fact), F.approx_count_distinct("airline", rsd)).select(
         *MART_ROUTES[:-1], F.col("_airlines").cast("double").alias("airlines_serving_approx")
     )
 

@@ -12,7 +12,7 @@ query and its sink; `trigger` is passed to `DataStreamWriter.trigger`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -80,8 +80,11 @@ def start_reject_rate_gate(
 
 
 def mart_partials(fact: DataFrame) -> DataFrame:
-    """Per (batch, route, airline) counts, sums, extremes and smallest names: the mergeable state of both marts."""
-    return fact.groupBy("batch_id", "source_code", "destination_code", "airline").agg(
+    """Per batch, route, airline and airport names: counts, sums and extremes, the mergeable state of both marts.
+
+    The names are keys, so that rows are added up in hash tables and not sorted for the smallest name.
+    """
+    return fact.groupBy("batch_id", "source_code", "destination_code", "airline", "source_name", "destination_name").agg(
         F.count(F.lit(1)).alias("bookings"),
         F.sum("total_fare_reported_bdt").alias("sum_total"),
         F.min("total_fare_reported_bdt").alias("min_total"),
@@ -89,8 +92,6 @@ def mart_partials(fact: DataFrame) -> DataFrame:
         F.sum("base_fare_bdt").alias("sum_base"),
         F.sum("tax_surcharge_bdt").alias("sum_tax"),
         F.count_if(F.col("has_fare_discrepancy")).alias("flagged"),
-        F.min("source_name").alias("source_name"),
-        F.min("destination_name").alias("destination_name"),
     )
 
 
@@ -123,26 +124,10 @@ def fare_by_airline_from_partials(partials: DataFrame) -> DataFrame:
 
 def popular_routes_from_partials(partials: DataFrame) -> DataFrame:
     """The ranked routes mart from its partials (airline counts are exact distinct counts)."""
-    fact_like = partials.groupBy("source_code", "destination_code").agg(
-        F.min("source_name").alias("source_name"),
-        F.min("destination_name").alias("destination_name"),
-        F.sum("bookings").alias("bookings"),
-        F.sum("sum_total").alias("_sum_total"),
-        F.count_distinct("airline").alias("_airlines"),
-    )
-    rank = F.row_number().over(Window.orderBy(F.desc("bookings"), F.asc("source_code"), F.asc("destination_code")))
-    return fact_like.select(
-        rank.cast("int").alias("rank_position"),
-        "source_code",
-        "source_name",
-        "destination_code",
-        "destination_name",
-        F.col("bookings").cast("long").alias("bookings"),
-        round_quotient(F.col("_sum_total") * F.lit(100), F.col("bookings") * F.lit(100), 12, 2).alias(
-            "avg_total_fare_bdt"
-        ),
-        F.col("_airlines").cast("int").alias("airlines_serving"),
+    by_text = partials.groupBy("source_code", "destination_code", "airline", "source_name", "destination_name").agg(
+        F.sum("bookings").alias("bookings"), F.sum("sum_total").alias("sum_total")
     )
+    return marts.popular_routes(by_text)
 
 
 def start_marts(

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import builders as b
+
 from tarmac import jobs
+from tarmac.operators import duplicates, marts, staging
+from tarmac.streaming import jobs as stream_jobs
 
 
 def plan_text(df) -> str:
@@ -29,3 +33,18 @@ def test_mart_reads_only_what_it_needs_after_staging(spark, sf0001):
     # before the aggregation, and the only global window runs on grouped rows.
     text = plan_text(jobs.kpi_seasonal_variation(spark, sf0001))
     assert "HashAggregate" in text
+
+
+def test_route_marts_add_up_the_fact_in_hash_tables(spark):
+    fact = staging.build_staging(b.landing(spark, [{}]), b.airports(spark), b.allowed_values(spark))
+    for rows in (stream_jobs.mart_partials(fact), marts.routes_by_text(fact)):
+        text = plan_text(rows)
+        assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_copies_are_found_in_one_pass_over_the_records(spark, scratch_dir):
+    b.landing(spark, [{}, {}, {"airline": "Two Air"}]).write.parquet(f"{scratch_dir}/landed")
+    later = duplicates.later_copies(spark.read.parquet(f"{scratch_dir}/landed"))
+    assert [r["raw_row_num"] for r in later.collect()] == [2]
+    final = plan_text(later).partition("Initial Plan")[0]
+    assert "ReusedExchange" in final and final.count("FileScan") == 1
